@@ -55,15 +55,47 @@ def _bucket_expr(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
     )
 
 
-def with_surrogate_key(
+def bucket_bounds(
     df: DataFrame,
     order: Sequence[str],
-    name: str = "surrogate_key",
     *,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     samples_per_bucket: int = SAMPLES_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
+) -> list[tuple]:
+    """Boundaries cutting ``df`` into ordered buckets of about ``rows_per_bucket`` rows.
+
+    Each boundary is a tuple ``(is_null_0, value_0, is_null_1, value_1, ...)``
+    over the ``order`` columns.  Runs one count and, when more than one
+    bucket is needed, one bounded sample (about ``samples_per_bucket`` rows
+    per bucket) whose sorted keys give the boundaries.
+    """
+    cols = list(order)
+    total = df.count()
+    buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
+    if buckets == 1:
+        return []
+    fraction = min(1.0, samples_per_bucket * buckets / total)
+    sample = (
+        df.select(_sort_struct(cols).alias("k")).sample(fraction=fraction, seed=seed).orderBy("k").collect()
+    )
+    bounds: list[tuple] = []
+    for i in range(1, buckets):
+        if sample:
+            b = tuple(sample[min(len(sample) - 1, i * len(sample) // buckets)]["k"])
+            if not bounds or b != bounds[-1]:
+                bounds.append(b)
+    return bounds
+
+
+def with_surrogate_key(
+    df: DataFrame,
+    order: Sequence[str],
+    name: str = "surrogate_key",
+    *,
+    bounds: list[tuple] | None = None,
+    **sizing,
 ) -> DataFrame:
     """Add ``name``, a bigint numbering all rows 1..N without gaps.
 
@@ -71,31 +103,19 @@ def with_surrogate_key(
     Rows that tie on every ordering column get consecutive numbers in an
     unspecified order.  The new column comes first.
 
-    Runs one count and, for inputs above ``rows_per_bucket`` rows, one
-    bounded sample to choose bucket boundaries; pass an input that is cheap
-    to re-read (a table or a materialized result).
+    ``bounds`` defaults to :func:`bucket_bounds` of ``df`` (``sizing`` is
+    passed to it); pass an input that is cheap to re-read (a table or a
+    materialized result).
     """
     cols = list(order)
-    total = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
+    if bounds is None:
+        bounds = bucket_bounds(df, cols, **sizing)
     key = _sort_struct(cols)
-    if buckets == 1:
+    if not bounds:
         bucket = F.lit(0)
     else:
         types = [df.schema[c].dataType for c in cols]
-        fraction = min(1.0, samples_per_bucket * buckets / total)
-        sample = (
-            df.select(key.alias("k")).sample(fraction=fraction, seed=seed).orderBy("k").collect()
-        )
-        picks = []
-        for i in range(1, buckets):
-            if sample:
-                picks.append(sample[min(len(sample) - 1, i * len(sample) // buckets)]["k"])
-        distinct = []
-        for p in picks:
-            if not distinct or tuple(p) != tuple(distinct[-1]):
-                distinct.append(p)
-        splits = [_literal_struct(p, types) for p in distinct]
+        splits = [_literal_struct(b, types) for b in bounds]
         bucket = _bucket_expr(key, splits, 0, len(splits))
     keyed = df.withColumn("__bucket", bucket)
     sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
@@ -108,3 +128,73 @@ def with_surrogate_key(
         name, (F.col("__offset") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.select(name, *[F.col(c) for c in df.columns])
+
+
+def _sql_literal(value, dt: T.DataType) -> str:
+    if value is None:
+        return f"CAST(NULL AS {dt.simpleString()})"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(dt, T.StringType):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    if isinstance(dt, T.DateType):
+        return f"DATE '{value.isoformat()}'"
+    return f"CAST({value!r} AS {dt.simpleString()})"
+
+
+def _sql_struct(cols: Sequence[str], values: Sequence | None, types: Sequence[T.DataType]) -> str:
+    fields = []
+    for i, c in enumerate(cols):
+        if values is None:
+            fields.append(f"'n{i}', `{c}` IS NULL, 'v{i}', `{c}`")
+        else:
+            fields.append(
+                f"'n{i}', {_sql_literal(values[2 * i], T.BooleanType())}, "
+                f"'v{i}', {_sql_literal(values[2 * i + 1], types[i])}"
+            )
+    return "named_struct(" + ", ".join(fields) + ")"
+
+
+def _bucket_sql(key: str, splits: list[str], lo: int, hi: int) -> str:
+    if lo >= hi:
+        return str(lo)
+    mid = (lo + hi) // 2
+    return (
+        f"CASE WHEN {key} < {splits[mid]} THEN {_bucket_sql(key, splits, lo, mid)} "
+        f"ELSE {_bucket_sql(key, splits, mid + 1, hi)} END"
+    )
+
+
+def surrogate_key_sql(
+    source_sql: str,
+    columns: Sequence[str],
+    types: Sequence[T.DataType],
+    order: Sequence[str],
+    bounds: list[tuple],
+    name: str = "surrogate_key",
+) -> str:
+    """Spark SQL text numbering the rows of ``source_sql`` like :func:`with_surrogate_key`.
+
+    ``bounds`` are frozen into the text as literals, so a view defined by it
+    keeps giving gap-free keys when the underlying tables change; only the
+    balance between buckets drifts until the view is published again.
+    """
+    by_name = dict(zip(columns, types))
+    order_types = [by_name[c] for c in order]
+    key = _sql_struct(order, None, order_types)
+    splits = [_sql_struct(order, b, order_types) for b in bounds]
+    bucket = _bucket_sql(key, splits, 0, len(splits)) if splits else "0"
+    order_by = ", ".join(f"`{c}` ASC NULLS LAST" for c in order)
+    select_cols = ", ".join(f"b.`{c}`" for c in columns)
+    return f"""
+WITH __rows AS ({source_sql}),
+__bucketed AS (SELECT *, {bucket} AS __bucket FROM __rows),
+__offsets AS (
+  SELECT __bucket,
+         coalesce(sum(__size) OVER (ORDER BY __bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS __offset
+  FROM (SELECT __bucket, count(*) AS __size FROM __bucketed GROUP BY __bucket))
+SELECT /*+ BROADCAST(o) */ CAST(o.__offset + row_number() OVER (PARTITION BY b.__bucket ORDER BY {order_by}) AS BIGINT) AS `{name}`,
+       {select_cols}
+FROM __bucketed b JOIN __offsets o ON b.__bucket = o.__bucket
+"""

@@ -279,3 +279,55 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     tagged = quarantine.tag_reasons(s["crm_sales_details"], s["crm_cust_info"], s["crm_prd_info"])
     out = scratch_path(spark, "sales_quarantine")
     return quarantine.write_quarantine(tagged, f"{out}/accepted", f"{out}/quarantined")
+
+
+# ------------------------------------------------------ warehouse refresh
+
+
+def _warehouse_root(spark: SparkSession) -> str:
+    from strata.operators.storage import scratch_path
+
+    return scratch_path(spark, "warehouse")
+
+
+def validate_raw_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import refresh
+
+    return refresh.validate_raw_schemas(spark, folder)
+
+
+def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import refresh
+
+    return refresh.load_bronze(spark, folder, _warehouse_root(spark))
+
+
+def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import refresh
+
+    root = _warehouse_root(spark)
+    refresh.load_bronze(spark, folder, root)
+    return refresh.build_silver(spark, root)
+
+
+def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import refresh
+
+    root = _warehouse_root(spark)
+    refresh.load_bronze(spark, folder, root)
+    refresh.build_silver(spark, root)
+    return refresh.publish_gold(spark, root)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import refresh
+
+    return refresh.refresh_warehouse(spark, folder, _warehouse_root(spark))
+
+
+def export_gold_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.operators.storage import scratch_path
+    from strata.plans import refresh
+
+    fact = gold_from_silver(silver_tables(spark, folder)).fact_sales
+    return refresh.export_partitioned(fact, scratch_path(spark, "fact_sales_by_month"))
