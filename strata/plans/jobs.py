@@ -331,3 +331,61 @@ def export_gold_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
     fact = gold_from_silver(silver_tables(spark, folder)).fact_sales
     return refresh.export_partitioned(fact, scratch_path(spark, "fact_sales_by_month"))
+
+
+# -------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    from strata.operators.storage import scratch_path
+
+    base = scratch_path(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream raw order lines through the silver cleaning into an appended table."""
+    from strata.streaming import sales as streams
+
+    sink, ckpt = _stream_paths(spark, "stream_silver_sales")
+    source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
+    streams.run(streams.start_silver_sales(source, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream raw order lines into fact rows against dimension snapshots taken before the start."""
+    from strata.operators.storage import materialize
+    from strata.streaming import sales as streams
+
+    g = gold_from_silver(silver_tables(spark, folder))
+    dc = materialize(g.dim_customer, "dim_customer_snapshot")
+    dp = materialize(g.dim_product, "dim_product_snapshot")
+    sink, ckpt = _stream_paths(spark, "stream_fact_sales")
+    source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
+    streams.run(streams.start_fact_sales(source, dc, dp, sink, ckpt))
+    return spark.read.parquet(sink)
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-date revenue, units and lines maintained from streamed order lines."""
+    from strata.streaming import sales as streams
+
+    sink, ckpt = _stream_paths(spark, "stream_daily_revenue")
+    source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
+    streams.run(streams.start_daily_revenue(source, sink, ckpt))
+    return streams.daily_revenue_table(spark, sink)
+
+
+def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-reason counts of streamed lines that would be quarantined."""
+    from strata.operators.storage import materialize
+    from strata.streaming import sales as streams
+
+    s = silver_tables(spark, folder)
+    customers = materialize(s["crm_cust_info"], "silver_customers_snapshot")
+    products = materialize(s["crm_prd_info"], "silver_products_snapshot")
+    sink, ckpt = _stream_paths(spark, "stream_quarantine_counts")
+    source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
+    streams.run(streams.start_quarantine_counts(source, customers, products, sink, ckpt))
+    return streams.quarantine_count_table(spark, sink)

@@ -10,6 +10,7 @@ results with the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -30,4 +31,8 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Full DuckDB SQL of query ``name``, base relations included."""
     body = _read(name).strip().rstrip(";")
-    return f"WITH\n{_read('relations').strip().rstrip(',')}\n{body}"
+    relations = _read("relations").strip()
+    if re.match(r"^\w+ AS \(", body):
+        # The query adds its own common table expressions after the base ones.
+        return f"WITH\n{relations}\n{body}"
+    return f"WITH\n{relations.rstrip(',')}\n{body}"
