@@ -63,16 +63,19 @@ def bucket_bounds(
     samples_per_bucket: int = SAMPLES_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
+    total: int | None = None,
 ) -> list[tuple]:
     """Boundaries cutting ``df`` into ordered buckets of about ``rows_per_bucket`` rows.
 
     Each boundary is a tuple ``(is_null_0, value_0, is_null_1, value_1, ...)``
     over the ``order`` columns.  Runs one count and, when more than one
     bucket is needed, one bounded sample (about ``samples_per_bucket`` rows
-    per bucket) whose sorted keys give the boundaries.
+    per bucket) whose sorted keys give the boundaries.  Pass ``total`` when
+    the row count is already known to skip the count.
     """
     cols = list(order)
-    total = df.count()
+    if total is None:
+        total = df.count()
     buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
     if buckets == 1:
         return []

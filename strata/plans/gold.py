@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import reconcile
 from strata.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-from strata.operators.keys import with_surrogate_key
+from strata.operators.keys import bucket_bounds, with_surrogate_key
 from strata.operators.ranking import current_rows
 from strata.operators.storage import materialize
 
@@ -74,10 +74,21 @@ def dim_customer(
     (ascending, NULLs last).  With ``stage`` the joined rows are written to
     the checkpoint folder once before numbering, which reads them twice.
     """
-    rows = customer_rows(customers, demographics, locations)
+    return numbered_dimension(customer_rows(customers, demographics, locations), DIM_CUSTOMER_ORDER, "dim_customer_rows", stage=stage)[0]
+
+
+def numbered_dimension(rows: DataFrame, order: list[str], name: str, *, stage: bool = True) -> tuple[DataFrame, int]:
+    """Number dimension rows 1..N and return them with N.
+
+    With ``stage`` the rows are written to the checkpoint folder once, so
+    counting, sampling bucket boundaries and numbering read the stored rows
+    instead of recomputing the joins.
+    """
     if stage:
-        rows = materialize(rows, "dim_customer_rows")
-    return with_surrogate_key(rows, DIM_CUSTOMER_ORDER)
+        rows = materialize(rows, name)
+    total = rows.count()
+    bounds = bucket_bounds(rows, order, total=total)
+    return with_surrogate_key(rows, order, bounds=bounds), total
 
 
 def product_rows(
@@ -109,10 +120,7 @@ def product_rows(
 
 def dim_product(products: DataFrame, categories: DataFrame, *, stage: bool = True) -> DataFrame:
     """The product dimension with ``surrogate_key`` 1..N in order of crm_key_2, crm_key_1."""
-    rows = product_rows(products, categories)
-    if stage:
-        rows = materialize(rows, "dim_product_rows")
-    return with_surrogate_key(rows, DIM_PRODUCT_ORDER)
+    return numbered_dimension(product_rows(products, categories), DIM_PRODUCT_ORDER, "dim_product_rows", stage=stage)[0]
 
 
 def fact_sales(
@@ -121,23 +129,28 @@ def fact_sales(
     dim_product_df: DataFrame,
     *,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    customer_rows_count: int | None = None,
+    product_rows_count: int | None = None,
 ) -> DataFrame:
     """Cleaned order lines carrying customer and product surrogate keys.
 
     Only the two key columns of each dimension are joined.  A dimension
-    projection is broadcast when its row count is proven small; otherwise the
-    join shuffles and adaptive execution splits partitions of hot keys.
+    projection is broadcast when its row count is proven small (given, or
+    checked with a bounded count); otherwise the join shuffles and adaptive
+    execution splits partitions of hot keys.
     """
-    cust = broadcast_if_small(
+    cust = _sized_broadcast(
         dim_customer_df.select(
             F.col("crm_key_1").alias("__ck"), F.col("surrogate_key").alias("customer_key")
         ),
+        customer_rows_count,
         max_broadcast_rows,
     )
-    prod = broadcast_if_small(
+    prod = _sized_broadcast(
         dim_product_df.select(
             F.col("crm_key_3").alias("__pk"), F.col("surrogate_key").alias("product_key")
         ),
+        product_rows_count,
         max_broadcast_rows,
     )
     joined = sales.join(cust, sales["sls_cust_id"] == cust["__ck"], "left").join(
@@ -154,3 +167,9 @@ def fact_sales(
         F.col("sls_quantity").alias("quantity_sold"),
         F.col("sls_price").alias("price"),
     )
+
+
+def _sized_broadcast(df: DataFrame, rows: int | None, max_rows: int) -> DataFrame:
+    if rows is None:
+        return broadcast_if_small(df, max_rows)
+    return F.broadcast(df) if rows <= max_rows else df

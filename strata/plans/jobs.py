@@ -65,12 +65,12 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_month_category(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_from_silver(silver_tables(spark, folder))
-    return reports.revenue_by_month_category(g.fact_sales, g.dim_product)
+    return reports.revenue_by_month_category(g.fact_sales, g.dim_product, g.small_products())
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_from_silver(silver_tables(spark, folder))
-    return reports.revenue_by_country(g.fact_sales, g.dim_customer)
+    return reports.revenue_by_country(g.fact_sales, g.dim_customer, g.small_customers())
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_from_silver(silver_tables(spark, folder))
-    return reports.approx_price_quantiles(g.fact_sales, g.dim_product)
+    return reports.approx_price_quantiles(g.fact_sales, g.dim_product, small_dim=g.small_products())
 
 
 def fact_sales_version_at_order(spark: SparkSession, folder: str) -> DataFrame:

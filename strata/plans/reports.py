@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_small
+
+
+def _lookup(df: DataFrame, small: bool | None) -> DataFrame:
+    """Broadcast a lookup side: when ``small`` is known use it, else check the size."""
+    if small is None:
+        return broadcast_if_small(df)
+    return F.broadcast(df) if small else df
 from strata.operators.ranking import current_rows
 
 # Relative standard deviation asked of the distinct-count sketch; 1% keeps
@@ -25,11 +32,9 @@ def _sum0(c: str):
     return F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).cast("bigint")
 
 
-def revenue_by_month_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+def revenue_by_month_category(fact: DataFrame, dim_product: DataFrame, small_dim: bool | None = None) -> DataFrame:
     """Revenue, units, lines and distinct orders per order month and category."""
-    prod = broadcast_if_small(
-        dim_product.select(F.col("surrogate_key").alias("__pk"), "category_name")
-    )
+    prod = _lookup(dim_product.select(F.col("surrogate_key").alias("__pk"), "category_name"), small_dim)
     joined = fact.join(prod, fact["product_key"] == prod["__pk"], "left")
     return joined.groupBy(
         F.trunc("order_date", "month").alias("order_month"), F.col("category_name")
@@ -41,10 +46,10 @@ def revenue_by_month_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
     )
 
 
-def revenue_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def revenue_by_country(fact: DataFrame, dim_customer: DataFrame, small_dim: bool | None = None) -> DataFrame:
     """Revenue, distinct buying customers and lines per order year and country."""
-    cust = dim_customer.select(F.col("surrogate_key").alias("__ck"), "crm_key_1", "country")
-    joined = fact.join(broadcast_if_small(cust), fact["customer_key"] == F.col("__ck"), "left")
+    cust = _lookup(dim_customer.select(F.col("surrogate_key").alias("__ck"), "crm_key_1", "country"), small_dim)
+    joined = fact.join(cust, fact["customer_key"] == F.col("__ck"), "left")
     return joined.groupBy(F.year("order_date").alias("order_year"), F.col("country")).agg(
         _sum0("revenue").alias("revenue"),
         F.count_distinct("crm_key_1").cast("bigint").alias("customers"),
@@ -137,12 +142,10 @@ def approx_distinct_customers_by_month(sales: DataFrame, rsd: float = DISTINCT_R
 
 
 def approx_price_quantiles(
-    fact: DataFrame, dim_product: DataFrame, accuracy: int = QUANTILE_ACCURACY
+    fact: DataFrame, dim_product: DataFrame, accuracy: int = QUANTILE_ACCURACY, small_dim: bool | None = None
 ) -> DataFrame:
     """Sketch-based median and 90th percentile of unit price per category."""
-    prod = broadcast_if_small(
-        dim_product.select(F.col("surrogate_key").alias("__pk"), "category_name")
-    )
+    prod = _lookup(dim_product.select(F.col("surrogate_key").alias("__pk"), "category_name"), small_dim)
     priced = fact.filter(F.col("price").isNotNull())
     joined = priced.join(prod, priced["product_key"] == prod["__pk"], "left")
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)

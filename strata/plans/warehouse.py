@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.joins import BROADCAST_MAX_ROWS
 from strata.plans import gold, silver
 from strata.sources.raw import read_all
 
@@ -32,14 +33,38 @@ class Gold:
     dim_customer: DataFrame
     dim_product: DataFrame
     fact_sales: DataFrame
+    dim_customer_rows: int | None = None
+    dim_product_rows: int | None = None
+
+    def small_customers(self) -> bool | None:
+        return None if self.dim_customer_rows is None else self.dim_customer_rows <= BROADCAST_MAX_ROWS
+
+    def small_products(self) -> bool | None:
+        return None if self.dim_product_rows is None else self.dim_product_rows <= BROADCAST_MAX_ROWS
 
 
 def gold_from_silver(s: dict[str, DataFrame]) -> Gold:
-    """Build both dimensions and the fact over the given silver relations."""
-    dc = gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    dp = gold.dim_product(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    fact = gold.fact_sales(s["crm_sales_details"], dc, dp)
-    return Gold(silver=s, dim_customer=dc, dim_product=dp, fact_sales=fact)
+    """Build both dimensions and the fact over the given silver relations.
+
+    The dimension rows are staged once; their counts decide whether the
+    fact's key lookups broadcast them.
+    """
+    dc, n_c = gold.numbered_dimension(
+        gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        gold.DIM_CUSTOMER_ORDER,
+        "dim_customer_rows",
+    )
+    dp, n_p = gold.numbered_dimension(
+        gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+        gold.DIM_PRODUCT_ORDER,
+        "dim_product_rows",
+    )
+    fact = gold.fact_sales(
+        s["crm_sales_details"], dc, dp, customer_rows_count=n_c, product_rows_count=n_p
+    )
+    return Gold(
+        silver=s, dim_customer=dc, dim_product=dp, fact_sales=fact, dim_customer_rows=n_c, dim_product_rows=n_p
+    )
 
 
 def gold_tables(spark: SparkSession, folder: str) -> Gold:
