@@ -113,20 +113,22 @@ def with_surrogate_key(
     cols = list(order)
     if bounds is None:
         bounds = bucket_bounds(df, cols, **sizing)
-    key = _sort_struct(cols)
+    ordering = [F.col(c).asc_nulls_last() for c in cols]
     if not bounds:
-        bucket = F.lit(0)
-    else:
-        types = [df.schema[c].dataType for c in cols]
-        splits = [_literal_struct(b, types) for b in bounds]
-        bucket = _bucket_expr(key, splits, 0, len(splits))
+        # At most ``rows_per_bucket`` rows: one ordered task numbers them all.
+        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*ordering)).cast("bigint"))
+        return numbered.select(name, *[F.col(c) for c in df.columns])
+    key = _sort_struct(cols)
+    types = [df.schema[c].dataType for c in cols]
+    splits = [_literal_struct(b, types) for b in bounds]
+    bucket = _bucket_expr(key, splits, 0, len(splits))
     keyed = df.withColumn("__bucket", bucket)
     sizes = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "__bucket", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset")
     )
-    within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+    within = Window.partitionBy("__bucket").orderBy(*ordering)
     numbered = keyed.join(F.broadcast(offsets), "__bucket").withColumn(
         name, (F.col("__offset") + F.row_number().over(within)).cast("bigint")
     )
@@ -187,8 +189,14 @@ def surrogate_key_sql(
     order_types = [by_name[c] for c in order]
     key = _sql_struct(order, None, order_types)
     splits = [_sql_struct(order, b, order_types) for b in bounds]
-    bucket = _bucket_sql(key, splits, 0, len(splits)) if splits else "0"
     order_by = ", ".join(f"`{c}` ASC NULLS LAST" for c in order)
+    if not splits:
+        plain_cols = ", ".join(f"`{c}`" for c in columns)
+        return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order_by}) AS BIGINT) AS `{name}`, {plain_cols}
+FROM ({source_sql}) __rows
+"""
+    bucket = _bucket_sql(key, splits, 0, len(splits))
     select_cols = ", ".join(f"b.`{c}`" for c in columns)
     return f"""
 WITH __rows AS ({source_sql}),

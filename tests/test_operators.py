@@ -109,3 +109,24 @@ def test_duplicate_key_rows_keeps_repeats(spark):
     out = sorted(tuple(r) for r in duplicate_key_rows(df, ["k"]).collect())
     assert out == [(1, "a"), (1, "a"), (3, "e"), (3, "f")]
     assert duplicate_key_rows(df, ["k"]).columns == ["k", "v"]
+
+
+def test_surrogate_key_sql_matches_dataframe_form(spark):
+    from strata.operators.keys import bucket_bounds, surrogate_key_sql
+
+    # Made-up rows with quotes and backslashes in text keys and NULL dates.
+    rows = [
+        (f"k'{i % 13}\\x" if i % 7 else None, D(2020, 1, 1 + i % 28) if i % 5 else None, i)
+        for i in range(200)
+    ]
+    df = spark.createDataFrame(rows, "a string, d date, i int")
+    df.createOrReplaceTempView("sk_rows")
+    order = ["a", "d", "i"]
+    bounds = bucket_bounds(df, order, rows_per_bucket=20, samples_per_bucket=8)
+    assert len(bounds) > 3
+    sql = surrogate_key_sql("SELECT * FROM sk_rows", df.columns, [f.dataType for f in df.schema.fields], order, bounds)
+    from_sql = spark.sql(sql)
+    from_df = with_surrogate_key(df, order, bounds=bounds)
+    assert from_sql.columns == from_df.columns
+    assert sorted(tuple(r) for r in from_sql.collect()) == sorted(tuple(r) for r in from_df.collect())
+    assert sorted(r.surrogate_key for r in from_sql.collect()) == list(range(1, 201))
