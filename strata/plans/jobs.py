@@ -389,3 +389,18 @@ def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
     streams.run(streams.start_quarantine_counts(source, customers, products, sink, ckpt))
     return streams.quarantine_count_table(spark, sink)
+
+
+# ------------------------------------------------------------ diagnostics
+
+
+def dimension_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys repeated in a dimension and the fact lines they multiply."""
+    g = gold_from_silver(silver_tables(spark, folder))
+    return reports.dimension_key_fanout(g.silver["crm_sales_details"], g.dim_customer, g.dim_product)
+
+
+def silver_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw against silver row counts per table, with drop reasons."""
+    raw = raw_tables(spark, folder)
+    return profiling.silver_row_reconciliation(raw, silver.build_silver_frames(raw))

@@ -112,13 +112,17 @@ def birth_date_format(demographics: DataFrame) -> DataFrame:
 
 def unknown_demographic_ids(demographics: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Derived demographic customer numbers that are no silver cst_id, one per raw row."""
-    numbers = demographics.select(demographic_number(F.col("cid")).alias("cid_clean"))
+    numbers = demographics.select(demographic_number(F.col("cid")).alias("cid_clean")).filter(
+        F.col("cid_clean").isNotNull()
+    )
     return null_aware_not_in(numbers, "cid_clean", silver_customers, "cst_id")
 
 
 def unknown_location_ids(locations: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Derived location customer numbers that are no silver cst_id, one per raw row."""
-    numbers = locations.select(location_number(F.col("cid")).alias("cid_clean"))
+    numbers = locations.select(location_number(F.col("cid")).alias("cid_clean")).filter(
+        F.col("cid_clean").isNotNull()
+    )
     return null_aware_not_in(numbers, "cid_clean", silver_customers, "cst_id")
 
 
@@ -127,7 +131,7 @@ def unused_categories(categories: DataFrame, products: DataFrame) -> DataFrame:
     encoded = products.select(
         F.regexp_replace(F.substring("prd_key", 1, 5), r"^([^-]*)-", "$1_").alias("code")
     )
-    ids = categories.select("id")
+    ids = categories.select("id").filter(F.col("id").isNotNull())
     return null_aware_not_in(ids, "id", encoded, "code")
 
 
@@ -263,3 +267,33 @@ def customer_key_crosswalk(
 def _prefixed_bigint(c, prefix_regex: str):
     rest = F.regexp_replace(c, prefix_regex, "")
     return F.when(rest.rlike(SIGNED_INTEGER_TEXT), rest.try_cast("bigint"))
+
+
+def silver_row_reconciliation(raw: dict[str, DataFrame], silver_frames: dict[str, DataFrame]) -> DataFrame:
+    """Raw rows against silver rows per table, with the reasons rows were dropped.
+
+    Only customers lose rows: those with a NULL id, and older rows of a
+    repeated id (superseded).  Every other silver table keeps each raw row.
+    One aggregate per table; nothing is collected.
+    """
+    parts = []
+    for table, raw_df in raw.items():
+        counts = raw_df.agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))
+        silver_rows = silver_frames[table].agg(F.count(F.lit(1)).cast("bigint")).scalar()
+        if table == "crm_cust_info":
+            null_keys = raw_df.agg(F.count_if(F.col("cst_id").isNull()).cast("bigint")).scalar()
+        else:
+            null_keys = F.lit(0).cast("bigint")
+        parts.append(
+            counts.select(
+                F.lit(table).alias("table_name"),
+                "raw_rows",
+                silver_rows.alias("silver_rows"),
+                null_keys.alias("dropped_null_key"),
+                (F.col("raw_rows") - silver_rows - null_keys).alias("dropped_superseded"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

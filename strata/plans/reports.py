@@ -207,3 +207,45 @@ def current_product_versions(products: DataFrame) -> DataFrame:
     return current_rows(counted, ["prd_key"], "prd_end_dt").select(
         "prd_id", "prd_key", "prd_clean_key", "prd_start_dt", "prd_end_dt", F.col("versions").cast("bigint")
     )
+
+
+def dimension_key_fanout(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Natural keys that match several dimension rows, and the fact lines they multiply.
+
+    One row per (dimension, join_key) whose key is carried by more than one
+    dimension row: dim_rows, the silver sales lines carrying the key,
+    extra_lines = lines x (dim_rows - 1) and extra_revenue likewise.  Both
+    sides are aggregated per key before they are joined.
+    """
+
+    def side(name: str, dim: DataFrame, dim_key: str, sales_key: str) -> DataFrame:
+        repeated = (
+            dim.filter(F.col(dim_key).isNotNull())
+            .groupBy(F.col(dim_key).cast("string").alias("join_key"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("dim_rows"))
+            .filter(F.col("dim_rows") > 1)
+        )
+        lines = (
+            sales.filter(F.col(sales_key).isNotNull())
+            .groupBy(F.col(sales_key).cast("string").alias("join_key"))
+            .agg(
+                F.count(F.lit(1)).cast("bigint").alias("silver_lines"),
+                F.coalesce(F.sum(F.col("sls_sales").cast("bigint")), F.lit(0)).alias("__rev"),
+            )
+        )
+        joined = repeated.join(lines, "join_key", "left")
+        n = F.coalesce(F.col("silver_lines"), F.lit(0)).cast("bigint")
+        rev = F.coalesce(F.col("__rev"), F.lit(0)).cast("bigint")
+        extra = F.col("dim_rows") - 1
+        return joined.select(
+            F.lit(name).alias("dimension"),
+            "join_key",
+            "dim_rows",
+            n.alias("silver_lines"),
+            (n * extra).alias("extra_lines"),
+            (rev * extra).alias("extra_revenue"),
+        )
+
+    return side("dim_customer", dim_customer, "crm_key_1", "sls_cust_id").unionByName(
+        side("dim_product", dim_product, "crm_key_3", "sls_prd_key")
+    )

@@ -130,3 +130,15 @@ def test_surrogate_key_sql_matches_dataframe_form(spark):
     assert from_sql.columns == from_df.columns
     assert sorted(tuple(r) for r in from_sql.collect()) == sorted(tuple(r) for r in from_df.collect())
     assert sorted(r.surrogate_key for r in from_sql.collect()) == list(range(1, 201))
+
+
+def test_profiles_with_empty_reference_side(spark):
+    from strata.plans import profiling
+
+    # Made-up raw rows: one NULL category id, one product-less category table.
+    cats = spark.createDataFrame([("AB_CD", "c", "s", "Yes"), (None, "c", "s", "No")], "id string, cat string, subcat string, maintenance string")
+    no_products = spark.createDataFrame([], "prd_id bigint, prd_key string, prd_nm string, prd_cost string, prd_line string, prd_start_dt string, prd_end_dt string")
+    assert [r.id for r in profiling.unused_categories(cats, no_products).collect()] == ["AB_CD"]
+    demo = spark.createDataFrame([("AW00042", "x", "M"), ("AW000", "x", "F"), ("junk", "x", None)], "cid string, bdate string, gen string")
+    no_customers = spark.createDataFrame([], "cst_id int")
+    assert [r.cid_clean for r in profiling.unknown_demographic_ids(demo, no_customers).collect()] == [42]
