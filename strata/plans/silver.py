@@ -201,6 +201,6 @@ SILVER_MODELS = {
 }
 
 
-def build_silver_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build_silver_frames(raw) -> dict[str, DataFrame]:
     """All six silver relations from the six raw relations, keyed by table name."""
     return {name: model(raw[name]) for name, model in SILVER_MODELS.items()}

@@ -6,30 +6,55 @@ one folder of raw tables, so a report can start from any layer.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.joins import BROADCAST_MAX_ROWS
 from strata.plans import gold, silver
-from strata.sources.raw import read_all
+from strata.sources.raw import read_declared
+from strata.sources.schemas import RAW_TABLES
 
 
-def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+class LazyFrames(Mapping):
+    """Named DataFrames built on first use, so a job only plans what it reads."""
+
+    def __init__(self, names: list[str], build: Callable[[str], DataFrame]):
+        self._names = list(names)
+        self._build = build
+        self._made: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._made:
+            self._made[name] = self._build(name)
+        return self._made[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def raw_tables(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
     """The six raw extracts under their declared schemas."""
-    return read_all(spark, folder)
+    return LazyFrames(RAW_TABLES, lambda t: read_declared(spark, folder, t))
 
 
-def silver_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def silver_tables(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
     """The six silver relations over the raw extracts in ``folder``."""
-    return silver.build_silver_frames(raw_tables(spark, folder))
+    raw = raw_tables(spark, folder)
+    return LazyFrames(list(silver.SILVER_MODELS), lambda t: silver.SILVER_MODELS[t](raw[t]))
 
 
 @dataclass(frozen=True)
 class Gold:
     """The three gold relations and the silver relations they were built from."""
 
-    silver: dict[str, DataFrame]
+    silver: Mapping[str, DataFrame]
     dim_customer: DataFrame
     dim_product: DataFrame
     fact_sales: DataFrame
@@ -43,7 +68,7 @@ class Gold:
         return None if self.dim_product_rows is None else self.dim_product_rows <= BROADCAST_MAX_ROWS
 
 
-def gold_from_silver(s: dict[str, DataFrame]) -> Gold:
+def gold_from_silver(s: Mapping[str, DataFrame]) -> Gold:
     """Build both dimensions and the fact over the given silver relations.
 
     The dimension rows are staged once; their counts decide whether the
