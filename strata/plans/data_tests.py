@@ -23,7 +23,6 @@ from strata.operators.checks import (
     run_suite,
     unique,
 )
-from strata.operators.joins import duplicate_key_rows
 from strata.operators.profile import any_negative
 from strata.plans.warehouse import Gold
 

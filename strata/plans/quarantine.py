@@ -58,13 +58,16 @@ def tag_reasons(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     return joined.select(*SILVER_SALES_COLUMNS, reasons.alias("reasons"))
 
 
-def write_quarantine(tagged: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Write accepted lines and quarantined lines to two Parquet tables (overwriting).
+def write_quarantine(tagged: DataFrame, root: str) -> DataFrame:
+    """Write accepted lines to ``<root>/accepted`` and the others to ``<root>/quarantined``.
 
     The tagged lines are computed once (written to the checkpoint folder)
     and split from there, so both tables come from the same evaluation.
-    Returns the union of both tables as read back.
+    Both tables are replaced.  Returns the union of both tables as read
+    back.
     """
+    accepted_path = f"{root.rstrip('/')}/accepted"
+    quarantine_path = f"{root.rstrip('/')}/quarantined"
     staged = materialize(tagged, "tagged_sales")
     staged.filter(F.col("reasons").isNull()).drop("reasons").write.mode("overwrite").parquet(accepted_path)
     staged.filter(F.col("reasons").isNotNull()).write.mode("overwrite").parquet(quarantine_path)

@@ -64,6 +64,7 @@ def test_approx_quantiles_within_rank_error(spark, data_root, folder):
 
 def test_validate_raw_schemas_flags_mismatch(spark, data_root, tmp_path):
     src = f"{data_root}/sf0.001"
+    # A deliberately broken copy of the tables, made for this test.
     bad = str(tmp_path / "raw")
     for t in RAW_TABLES:
         df = spark.read.parquet(f"{src}/{t}.parquet")
