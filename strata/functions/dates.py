@@ -29,9 +29,15 @@ def calendar_date(year: Column, month: Column, day: Column) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
 
-def parse_iso_date(c: ColumnOrName) -> Column:
-    """Trimmed ``yyyy-M-d`` text naming a real date, else NULL."""
+def parse_iso_date(c: ColumnOrName, *, strict: bool = False) -> Column:
+    """Trimmed ``yyyy-M-d`` text naming a real date, else NULL.
+
+    With ``strict``, text that does not parse raises instead (under
+    ``spark.sql.ansi.enabled``), and NULL stays NULL.
+    """
     t = trim_spaces(c)
+    if strict:
+        return F.to_date(t, "yyyy-M-d")
     parts = F.split(t, "-")
     y = parts.getItem(0).cast("int")
     m = parts.getItem(1).cast("int")
@@ -39,9 +45,15 @@ def parse_iso_date(c: ColumnOrName) -> Column:
     return F.when(t.rlike(ISO_DATE_TEXT), calendar_date(y, m, d))
 
 
-def parse_compact_date(c: ColumnOrName) -> Column:
-    """Untrimmed ``yyyyMMdd`` text of exactly 8 digits naming a real date, else NULL."""
+def parse_compact_date(c: ColumnOrName, *, strict: bool = False) -> Column:
+    """Untrimmed ``yyyyMMdd`` text of exactly 8 digits naming a real date, else NULL.
+
+    With ``strict``, text of any other length is still NULL, but 8-character
+    text that is no real date raises (under ``spark.sql.ansi.enabled``).
+    """
     col = _col(c)
+    if strict:
+        return F.when(F.length(col) == 8, F.to_date(col, "yyyyMMdd"))
     y = F.substring(col, 1, 4).cast("int")
     m = F.substring(col, 5, 2).cast("int")
     d = F.substring(col, 7, 2).cast("int")

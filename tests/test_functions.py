@@ -104,3 +104,22 @@ def test_measure_repair(spark):
         (21, 3, 0),
         (None, 70000, 70000),
     ]
+
+
+def test_strict_parsing_raises_on_bad_text(spark):
+    import pytest
+
+    from strata.functions.numbers import parse_int as pi
+
+    good = one_col(spark, ["2024-02-29", None], lambda c: parse_iso_date(c, strict=True))
+    assert good == [D(2024, 2, 29), None]
+    assert one_col(spark, ["20240229", "0", None], lambda c: parse_compact_date(c, strict=True)) == [D(2024, 2, 29), None, None]
+    assert one_col(spark, [" 12 ", None], lambda c: pi(c, strict=True)) == [12, None]
+    for values, expr in [
+        (["2024-02-30"], lambda c: parse_iso_date(c, strict=True)),
+        (["20241340"], lambda c: parse_compact_date(c, strict=True)),
+        (["n/a"], lambda c: pi(c, strict=True)),
+        (["AW000"], lambda c: extract_int(c, DEMOGRAPHIC_ID_PREFIX, strict=True)),
+    ]:
+        with pytest.raises(Exception):
+            one_col(spark, values, expr)
