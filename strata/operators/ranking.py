@@ -37,16 +37,18 @@ def current_rows(df: DataFrame, keys: Sequence[str], end: str) -> DataFrame:
 
     Ties are all kept, so a key with two open rows keeps both, and a key whose
     every row is closed keeps its last one.  Rows with a NULL key are dropped.
+    The latest end per key is a partially aggregated maximum (one row per key
+    leaves each task), then a semi join keeps the matching rows; a key with
+    very many rows is split by adaptive skew handling, not sent to one task.
     """
     eff = F.coalesce(F.col(end), F.lit(OPEN_END))
-    w = Window.partitionBy(*keys)
     not_null = None
     for k in keys:
         cond = F.col(k).isNotNull()
         not_null = cond if not_null is None else not_null & cond
-    return (
-        df.filter(not_null)
-        .withColumn("__latest", F.max(eff).over(w))
-        .filter(eff == F.col("__latest"))
-        .drop("__latest")
-    )
+    rows = df.filter(not_null)
+    latest = rows.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.max(eff).alias("__latest"))
+    cond = (eff == latest["__latest"])
+    for k in keys:
+        cond = cond & (rows[k] == latest[f"__k_{k}"])
+    return rows.join(latest, cond, "left_semi")

@@ -142,3 +142,20 @@ def test_profiles_with_empty_reference_side(spark):
     demo = spark.createDataFrame([("AW00042", "x", "M"), ("AW000", "x", "F"), ("junk", "x", None)], "cid string, bdate string, gen string")
     no_customers = spark.createDataFrame([], "cst_id int")
     assert [r.cid_clean for r in profiling.unknown_demographic_ids(demo, no_customers).collect()] == [42]
+
+
+def test_repair_validity_range_path_matches_window(spark):
+    # Made-up versions: one hot key with many versions, tied and NULL starts.
+    rows = []
+    pid = 0
+    for k, n in [("HOT", 400), ("B", 3), ("C", 1), ("D", 2)]:
+        for v in range(n):
+            start = None if v % 97 == 5 else D(2000, 1, 1) + datetime.timedelta(days=(v * 3) // 2)
+            end = None if v % 4 else D(1999, 1, 1) + datetime.timedelta(days=v)
+            rows.append((k, pid, start, end))
+            pid += 1
+    df = spark.createDataFrame(rows, "k string, id int, s date, e date")
+    by_window = repair_validity(df, ["k"], "s", "e", ["id"], max_rows_per_key_task=None)
+    by_ranges = repair_validity(df, ["k"], "s", "e", ["id"], max_rows_per_key_task=10, partitions=7)
+    assert by_ranges.columns == by_window.columns
+    assert sorted(tuple(r) for r in by_ranges.collect()) == sorted(tuple(r) for r in by_window.collect())
