@@ -82,13 +82,18 @@ def numbered_dimension(rows: DataFrame, order: list[str], name: str, *, stage: b
 
     With ``stage`` the rows are written to the checkpoint folder once, so
     counting, sampling bucket boundaries and numbering read the stored rows
-    instead of recomputing the joins.
+    instead of recomputing the joins.  The stored rows carry a row id, used
+    as the last tie-break: rows equal on every ordering column are then
+    still spread over buckets, however many there are.
     """
+    columns = rows.columns
     if stage:
-        rows = materialize(rows, name)
+        rows = materialize(rows.withColumn("__row_id", F.monotonically_increasing_id()), name)
+        order = [*order, "__row_id"]
     total = rows.count()
     bounds = bucket_bounds(rows, order, total=total)
-    return with_surrogate_key(rows, order, bounds=bounds), total
+    numbered = with_surrogate_key(rows, order, bounds=bounds)
+    return numbered.select("surrogate_key", *columns), total
 
 
 def product_rows(

@@ -159,3 +159,22 @@ def test_repair_validity_range_path_matches_window(spark):
     by_ranges = repair_validity(df, ["k"], "s", "e", ["id"], max_rows_per_key_task=10, partitions=7)
     assert by_ranges.columns == by_window.columns
     assert sorted(tuple(r) for r in by_ranges.collect()) == sorted(tuple(r) for r in by_window.collect())
+
+
+def test_numbered_dimension_splits_identical_rows(spark):
+    from strata.operators.keys import bucket_bounds
+    from strata.plans.gold import numbered_dimension
+
+    # Made-up dimension rows: one group of 300 identical rows and a few others.
+    rows = [(1, "same")] * 300 + [(i, f"v{i}") for i in range(2, 40)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    dim, total = numbered_dimension(df, ["k", "v"], "dim_rows_test")
+    assert total == 338
+    assert sorted(r.surrogate_key for r in dim.collect()) == list(range(1, 339))
+    assert dim.columns == ["surrogate_key", "k", "v"]
+    staged = df.withColumn("__row_id", F.monotonically_increasing_id())
+    bounds = bucket_bounds(staged, ["k", "v", "__row_id"], rows_per_bucket=50, samples_per_bucket=16)
+    # Several boundaries fall inside the identical group, so it is split.
+    assert sum(1 for b in bounds if b[1] == 1 and b[3] == "same") >= 3
+    first = {r.surrogate_key for r in dim.filter(F.col("k") == 1).collect()}
+    assert first == set(range(1, 301))
