@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import is_small
 from strata.operators.storage import materialize
 
 # Keys with at most this many versions are ordered by one window task each.
@@ -106,7 +107,13 @@ def repair_validity(
     (:func:`next_start_by_ranges`) instead of one window task per key.
     Pass ``None`` to always use the window.
     """
-    use_ranges = max_rows_per_key_task is not None and largest_key(df, keys) > max_rows_per_key_task
+    use_ranges = (
+        max_rows_per_key_task is not None
+        # No key can be larger than the whole input; a bounded count settles
+        # most inputs without grouping them.
+        and not is_small(df, max_rows_per_key_task)
+        and largest_key(df, keys) > max_rows_per_key_task
+    )
     if use_ranges:
         parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tmp = next_start_by_ranges(df, keys, start, tiebreak, parts)
