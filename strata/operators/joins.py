@@ -85,3 +85,21 @@ def duplicate_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         c = df[k] == dup[f"__dup_{k}"]
         cond = c if cond is None else cond & c
     return df.join(dup, cond, "left_semi")
+
+
+def splittable_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key, with hot keys splittable on both sides.
+
+    Adaptive execution can only split the preserved side of an outer join,
+    so a right-side key holding a large share of rows would land in one task.
+    Written instead as the inner join (either side can be split) plus the
+    left rows whose key the right side lacks (an anti join against the
+    right's distinct keys, which are reduced map-side).  Column names of the
+    two sides must not overlap.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("__rk")).filter(F.col("__rk").isNotNull()).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["__rk"], "left_anti")
+    for field in right.schema.fields:
+        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return matched.unionByName(unmatched.select(*matched.columns))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import reconcile
-from strata.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from strata.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, splittable_left_join
 from strata.operators.keys import bucket_bounds, with_surrogate_key
 from strata.operators.ranking import current_rows
 from strata.operators.storage import materialize
@@ -38,26 +38,33 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """Customer dimension rows before numbering.
 
     Each silver customer joins every demographic and location row carrying
-    its number; several matches multiply rows, none leave NULLs.
+    its number; several matches multiply rows, none leave NULLs.  The left
+    joins are written so that a number carried by very many ERP rows can be
+    split across tasks.
     """
-    c = customers.alias("c")
-    d = demographics.select("cid", "cid_clean", "bdate", "gen").alias("d")
-    loc = locations.select("cid", "cid_clean", "cntry").alias("l")
-    joined = c.join(d, F.col("d.cid_clean") == F.col("c.cst_id"), "left").join(
-        loc, F.col("l.cid_clean") == F.col("c.cst_id"), "left"
+    c = customers.select(
+        "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"
     )
+    d = demographics.select(
+        F.col("cid").alias("__d_cid"), F.col("cid_clean").alias("__d_num"), F.col("bdate").alias("__d_bdate"),
+        F.col("gen").alias("__d_gen"),
+    )
+    loc = locations.select(
+        F.col("cid").alias("__l_cid"), F.col("cid_clean").alias("__l_num"), F.col("cntry").alias("__l_cntry")
+    )
+    joined = splittable_left_join(splittable_left_join(c, d, "cst_id", "__d_num"), loc, "cst_id", "__l_num")
     return joined.select(
-        F.col("c.cst_id").alias("crm_key_1"),
-        F.col("c.cst_key").alias("crm_key_2"),
-        F.col("d.cid").alias("erp_key_1"),
-        F.col("l.cid").alias("erp_key_2"),
-        F.col("c.cst_firstname").alias("first_name"),
-        F.col("c.cst_lastname").alias("last_name"),
-        F.col("c.cst_marital_status").alias("marital_status"),
-        reconcile(F.col("c.cst_gndr"), F.col("d.gen")).alias("gender"),
-        F.col("c.cst_create_date").alias("create_date"),
-        F.col("d.bdate").alias("birth_date"),
-        F.col("l.cntry").alias("country"),
+        F.col("cst_id").alias("crm_key_1"),
+        F.col("cst_key").alias("crm_key_2"),
+        F.col("__d_cid").alias("erp_key_1"),
+        F.col("__l_cid").alias("erp_key_2"),
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("cst_marital_status").alias("marital_status"),
+        reconcile(F.col("cst_gndr"), F.col("__d_gen")).alias("gender"),
+        F.col("cst_create_date").alias("create_date"),
+        F.col("__d_bdate").alias("birth_date"),
+        F.col("__l_cntry").alias("country"),
     )
 
 

@@ -178,3 +178,15 @@ def test_numbered_dimension_splits_identical_rows(spark):
     assert sum(1 for b in bounds if b[1] == 1 and b[3] == "same") >= 3
     first = {r.surrogate_key for r in dim.filter(F.col("k") == 1).collect()}
     assert first == set(range(1, 301))
+
+
+def test_splittable_left_join_equals_left_join(spark):
+    from strata.operators.joins import splittable_left_join
+
+    # Made-up keys: a hot right key, unmatched left keys, NULL keys on both sides.
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "n")], "k int, lv string")
+    right = spark.createDataFrame([(1, "x")] * 50 + [(2, "y"), (9, "z"), (None, "q")], "rk int, rv string")
+    got = splittable_left_join(left, right, "k", "rk")
+    expect = left.join(right, left["k"] == right["rk"], "left")
+    assert got.columns == expect.columns
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
