@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import data_tests, profiling, reports, silver
-from strata.plans.warehouse import gold_from_silver, raw_tables, silver_tables
+from strata.plans.warehouse import Gold, gold_from_silver, raw_tables, silver_tables
 
 # ---------------------------------------------------------------- silver
 
@@ -113,84 +113,73 @@ def current_product_versions(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ data tests
 
 
-class _SilverOnly:
-    """Layers holder for checks that read silver relations only."""
-
-    def __init__(self, s):
-        self.silver = s
-
-
-def _silver_layers(spark: SparkSession, folder: str) -> _SilverOnly:
-    return _SilverOnly(silver_tables(spark, folder))
-
-
-def _gold_layers(spark: SparkSession, folder: str):
+def _layers(spark: SparkSession, folder: str) -> Gold:
     return gold_from_silver(silver_tables(spark, folder))
 
 
 def check_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """cst_id of silver customers is never NULL and never repeated."""
-    return data_tests.check_customer_keys(_silver_layers(spark, folder))
+    return data_tests.check_customer_keys(_layers(spark, folder))
 
 
 def check_customer_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Marital status and gender of silver customers hold only their labels."""
-    return data_tests.check_customer_codes(_silver_layers(spark, folder))
+    return data_tests.check_customer_codes(_layers(spark, folder))
 
 
 def check_product_line_values(spark: SparkSession, folder: str) -> DataFrame:
     """The product line of silver products holds only its four labels."""
-    return data_tests.check_product_line_values(_silver_layers(spark, folder))
+    return data_tests.check_product_line_values(_layers(spark, folder))
 
 
 def check_sales_references(spark: SparkSession, folder: str) -> DataFrame:
     """Every sales line's product key and customer id exists in silver."""
-    return data_tests.check_sales_references(_silver_layers(spark, folder))
+    return data_tests.check_sales_references(_layers(spark, folder))
 
 
 def check_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Demographic gender is Male or Female; every derived number is a silver customer."""
-    return data_tests.check_demographics(_silver_layers(spark, folder))
+    return data_tests.check_demographics(_layers(spark, folder))
 
 
 def check_location_references(spark: SparkSession, folder: str) -> DataFrame:
     """Every derived location customer number is a silver customer."""
-    return data_tests.check_location_references(_silver_layers(spark, folder))
+    return data_tests.check_location_references(_layers(spark, folder))
 
 
 def check_maintenance_values(spark: SparkSession, folder: str) -> DataFrame:
     """The category maintenance flag is exactly Yes or No."""
-    return data_tests.check_maintenance_values(_silver_layers(spark, folder))
+    return data_tests.check_maintenance_values(_layers(spark, folder))
 
 
 def check_dim_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Surrogate and source keys of dim_customer present; surrogate and CRM key unique."""
-    return data_tests.check_dim_customer_keys(_gold_layers(spark, folder))
+    return data_tests.check_dim_customer_keys(_layers(spark, folder))
 
 
 def check_dim_product_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The dim_product surrogate key is present and unique."""
-    return data_tests.check_dim_product_keys(_gold_layers(spark, folder))
+    return data_tests.check_dim_product_keys(_layers(spark, folder))
 
 
 def check_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact line carries a customer key and a product key."""
-    return data_tests.check_fact_keys(_gold_layers(spark, folder))
+    return data_tests.check_fact_keys(_layers(spark, folder))
 
 
 def check_single_open_version(spark: SparkSession, folder: str) -> DataFrame:
     """Product keys (raw text) with more than one open version."""
-    return data_tests.check_single_open_version(_silver_layers(spark, folder))
+    return data_tests.check_single_open_version(_layers(spark, folder))
 
 
 def check_nonnegative_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Silver product versions with a negative cost."""
-    return data_tests.check_nonnegative_cost(_silver_layers(spark, folder))
+    return data_tests.check_nonnegative_cost(_layers(spark, folder))
 
 
 def check_product_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """Start and end of silver product versions that end before they start."""
-    return data_tests.check_product_date_order(_silver_layers(spark, folder))
+    return data_tests.check_product_date_order(_layers(spark, folder))
 
 
 def check_duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,27 +188,27 @@ def check_duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 NULL customer ids count as equal (null-safe grouping).  The offending
 order numbers are a small aggregate; the lines are found with a semi
 join, which adaptive execution splits when one order is very large."""
-    return data_tests.check_duplicate_order_lines(_silver_layers(spark, folder))
+    return data_tests.check_duplicate_order_lines(_layers(spark, folder))
 
 
 def check_nonnegative_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Silver sales lines with a negative measure."""
-    return data_tests.check_nonnegative_measures(_silver_layers(spark, folder))
+    return data_tests.check_nonnegative_measures(_layers(spark, folder))
 
 
 def check_country_names(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct silver countries still spelled as a raw US or German variant."""
-    return data_tests.check_country_names(_silver_layers(spark, folder))
+    return data_tests.check_country_names(_layers(spark, folder))
 
 
 def check_category_id_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Category ids that are not two capitals, underscore, two capitals."""
-    return data_tests.check_category_id_pattern(_silver_layers(spark, folder))
+    return data_tests.check_category_id_pattern(_layers(spark, folder))
 
 
 def check_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the uncategorised share of product versions, when above 10%."""
-    return data_tests.check_category_coverage(_silver_layers(spark, folder))
+    return data_tests.check_category_coverage(_layers(spark, folder))
 
 
 def data_test_report(spark: SparkSession, folder: str) -> DataFrame:

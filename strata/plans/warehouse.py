@@ -7,7 +7,6 @@ one folder of raw tables, so a report can start from any layer.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,16 +49,65 @@ def silver_tables(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
     return LazyFrames(list(silver.SILVER_MODELS), lambda t: silver.SILVER_MODELS[t](raw[t]))
 
 
-@dataclass(frozen=True)
 class Gold:
-    """The three gold relations and the silver relations they were built from."""
+    """Silver relations and the gold relations over them, built on first use.
 
-    silver: Mapping[str, DataFrame]
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    fact_sales: DataFrame
-    dim_customer_rows: int | None = None
-    dim_product_rows: int | None = None
+    Reading ``silver`` costs nothing extra; the first access to a dimension
+    or the fact stages both dimensions (their counts then decide whether the
+    fact's key lookups broadcast them).  Already built relations, such as
+    published views, can be passed in instead.
+    """
+
+    def __init__(
+        self,
+        silver: Mapping[str, DataFrame],
+        *,
+        dim_customer: DataFrame | None = None,
+        dim_product: DataFrame | None = None,
+        fact_sales: DataFrame | None = None,
+    ):
+        self.silver = silver
+        self._given = {"dim_customer": dim_customer, "dim_product": dim_product, "fact_sales": fact_sales}
+        self._built: dict | None = None
+        self.dim_customer_rows: int | None = None
+        self.dim_product_rows: int | None = None
+
+    def _relation(self, name: str) -> DataFrame:
+        if self._given[name] is not None:
+            return self._given[name]
+        if self._built is None:
+            self._build()
+        return self._built[name]
+
+    def _build(self) -> None:
+        s = self.silver
+        dc, n_c = gold.numbered_dimension(
+            gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+            gold.DIM_CUSTOMER_ORDER,
+            "dim_customer_rows",
+        )
+        dp, n_p = gold.numbered_dimension(
+            gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+            gold.DIM_PRODUCT_ORDER,
+            "dim_product_rows",
+        )
+        fact = gold.fact_sales(
+            s["crm_sales_details"], dc, dp, customer_rows_count=n_c, product_rows_count=n_p
+        )
+        self.dim_customer_rows, self.dim_product_rows = n_c, n_p
+        self._built = {"dim_customer": dc, "dim_product": dp, "fact_sales": fact}
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._relation("dim_customer")
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._relation("dim_product")
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self._relation("fact_sales")
 
     def small_customers(self) -> bool | None:
         return None if self.dim_customer_rows is None else self.dim_customer_rows <= BROADCAST_MAX_ROWS
@@ -69,27 +117,8 @@ class Gold:
 
 
 def gold_from_silver(s: Mapping[str, DataFrame]) -> Gold:
-    """Build both dimensions and the fact over the given silver relations.
-
-    The dimension rows are staged once; their counts decide whether the
-    fact's key lookups broadcast them.
-    """
-    dc, n_c = gold.numbered_dimension(
-        gold.customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
-        gold.DIM_CUSTOMER_ORDER,
-        "dim_customer_rows",
-    )
-    dp, n_p = gold.numbered_dimension(
-        gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-        gold.DIM_PRODUCT_ORDER,
-        "dim_product_rows",
-    )
-    fact = gold.fact_sales(
-        s["crm_sales_details"], dc, dp, customer_rows_count=n_c, product_rows_count=n_p
-    )
-    return Gold(
-        silver=s, dim_customer=dc, dim_product=dp, fact_sales=fact, dim_customer_rows=n_c, dim_product_rows=n_p
-    )
+    """Silver relations with their gold relations, built when first read."""
+    return Gold(s)
 
 
 def gold_tables(spark: SparkSession, folder: str) -> Gold:
