@@ -460,3 +460,8 @@ def silver_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Raw against silver row counts per table, with drop reasons."""
     raw = raw_tables(spark, folder)
     return profiling.silver_row_reconciliation(raw, silver.build_silver_frames(raw))
+
+
+def silver_sales_imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales measure: lines missing, negated, filled in by silver, still missing."""
+    return profiling.silver_sales_imputation_audit(raw_tables(spark, folder)["crm_sales_details"])

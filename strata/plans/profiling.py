@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import ISO_DATE_SHAPE, parse_compact_date, parse_iso_date
+from strata.functions.measures import impute_factor, impute_total, repair_sign
 from strata.functions.numbers import INTEGER_TEXT, SIGNED_INTEGER_TEXT
 from strata.functions.text import trim_spaces
 from strata.operators.joins import duplicate_key_rows, null_aware_not_in
@@ -297,3 +298,59 @@ def silver_row_reconciliation(raw: dict[str, DataFrame], silver_frames: dict[str
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def silver_sales_imputation_audit(sales: DataFrame) -> DataFrame:
+    """Per measure, what the silver repair did to the raw sales lines.
+
+    One row each for ``sales``, ``quantity`` and ``price``:
+
+    * ``lines``: all lines;
+    * ``missing``: raw value unusable (NULL, or without a 32-bit absolute value);
+    * ``negated``: raw value below zero, so silver keeps its absolute value;
+    * ``filled``: missing, but derived in silver from the other two measures;
+    * ``unfilled``: still NULL in silver;
+    * ``filled_consistent``: filled lines whose silver sales equal quantity
+      times price (the fill of a factor is exact by construction; the fill of
+      a total is the product unless it overflowed).
+
+    The line-level repair is the one silver uses.  All counts come from one
+    scan and one global aggregate (partial counts per task, a single row to
+    combine), and that row is unpivoted into the three measure rows.
+    """
+    fixed = sales.select(
+        F.col("sls_sales").alias("raw_sales"),
+        F.col("sls_quantity").alias("raw_quantity"),
+        F.col("sls_price").alias("raw_price"),
+        repair_sign("sls_sales").alias("fixed_sales"),
+        repair_sign("sls_quantity").alias("fixed_quantity"),
+        repair_sign("sls_price").alias("fixed_price"),
+    )
+    s, q, p = F.col("fixed_sales"), F.col("fixed_quantity"), F.col("fixed_price")
+    repaired = fixed.select(
+        "*",
+        impute_total(s, q, p).alias("silver_sales"),
+        impute_factor(q, s, p).alias("silver_quantity"),
+        impute_factor(p, s, q).alias("silver_price"),
+    )
+    consistent = F.col("silver_sales").cast("bigint") == (
+        F.col("silver_quantity").cast("bigint") * F.col("silver_price").cast("bigint")
+    )
+    measures = ["sales", "quantity", "price"]
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("lines")]
+    for m in measures:
+        raw_m, fixed_m, silver_m = F.col(f"raw_{m}"), F.col(f"fixed_{m}"), F.col(f"silver_{m}")
+        filled = fixed_m.isNull() & silver_m.isNotNull()
+        aggs += [
+            F.count_if(fixed_m.isNull()).cast("bigint").alias(f"{m}_missing"),
+            F.count_if(raw_m < 0).cast("bigint").alias(f"{m}_negated"),
+            F.count_if(filled).cast("bigint").alias(f"{m}_filled"),
+            F.count_if(silver_m.isNull()).cast("bigint").alias(f"{m}_unfilled"),
+            F.count_if(filled & consistent).cast("bigint").alias(f"{m}_filled_consistent"),
+        ]
+    totals = repaired.agg(*aggs)
+    fields = ["missing", "negated", "filled", "unfilled", "filled_consistent"]
+    rows = ", ".join(f"'{m}', lines, " + ", ".join(f"{m}_{f}" for f in fields) for m in measures)
+    return totals.selectExpr(
+        f"stack({len(measures)}, {rows}) AS (measure, lines, {', '.join(fields)})"
+    )

@@ -22,6 +22,7 @@ JOBS = [
     "customer_key_crosswalk",
     "column_profile",
     "dimension_key_fanout",
+    "silver_sales_imputation_audit",
 ]
 
 
