@@ -84,6 +84,76 @@ def dim_customer(
     return numbered_dimension(customer_rows(customers, demographics, locations), DIM_CUSTOMER_ORDER, "dim_customer_rows", stage=stage)[0]
 
 
+def _preferred_per_number(rows: DataFrame, number: str, preference: list, values: list[str]) -> DataFrame:
+    """One row per customer number: the first by ``preference``, plus the count of candidates.
+
+    ``preference`` is a list of columns compared in turn, each preceded by
+    its NULL flag so NULLs come last.  The minimum over that struct is a
+    partial aggregate, so a number carried by very many rows is reduced
+    before the shuffle.
+    """
+    keyed = []
+    for i, c in enumerate(preference):
+        keyed += [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
+    pick = F.min(F.struct(*keyed, *[F.col(v).alias(v) for v in values])).alias("__pick")
+    reduced = rows.filter(F.col(number).isNotNull()).groupBy(number).agg(pick, F.count(F.lit(1)).alias("__matches"))
+    return reduced.select(number, "__matches", *[F.col(f"__pick.{v}").alias(v) for v in values])
+
+
+def deduplicated_customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """One dimension row per silver customer, for reports that must not fan out.
+
+    Of the demographic rows carrying a customer's number, the one with a
+    birth date, then with a gender, then the smallest ERP id, earliest birth
+    date and first gender is kept; of the location rows, the one with a
+    country, then the smallest ERP id and first country.  Gender is
+    reconciled as in the full dimension.  The counts of candidate rows are
+    kept, so a reader can see where a choice was made.
+    """
+    d = _preferred_per_number(
+        demographics,
+        "cid_clean",
+        [F.col("bdate").isNull(), F.col("gen").isNull(), F.col("cid"), F.col("bdate"), F.col("gen")],
+        ["cid", "bdate", "gen"],
+    )
+    loc = _preferred_per_number(
+        locations, "cid_clean", [F.col("cntry").isNull(), F.col("cid"), F.col("cntry")], ["cid", "cntry"]
+    )
+    d = d.select(
+        F.col("cid_clean").alias("__d_num"), F.col("__matches").alias("demographic_matches"),
+        F.col("cid").alias("__d_cid"), F.col("bdate").alias("__d_bdate"), F.col("gen").alias("__d_gen"),
+    )
+    loc = loc.select(
+        F.col("cid_clean").alias("__l_num"), F.col("__matches").alias("location_matches"),
+        F.col("cid").alias("__l_cid"), F.col("cntry").alias("__l_cntry"),
+    )
+    c = customers.filter(F.col("cst_id").isNotNull())
+    joined = c.join(d, c["cst_id"] == d["__d_num"], "left").join(loc, c["cst_id"] == loc["__l_num"], "left")
+    return joined.select(
+        F.col("cst_id").alias("crm_key_1"),
+        F.col("cst_key").alias("crm_key_2"),
+        F.col("__d_cid").alias("erp_key_1"),
+        F.col("__l_cid").alias("erp_key_2"),
+        F.col("cst_firstname").alias("first_name"),
+        F.col("cst_lastname").alias("last_name"),
+        F.col("cst_marital_status").alias("marital_status"),
+        reconcile(F.col("cst_gndr"), F.col("__d_gen")).alias("gender"),
+        F.col("cst_create_date").alias("create_date"),
+        F.col("__d_bdate").alias("birth_date"),
+        F.col("__l_cntry").alias("country"),
+        F.coalesce(F.col("demographic_matches"), F.lit(0)).cast("bigint").alias("demographic_matches"),
+        F.coalesce(F.col("location_matches"), F.lit(0)).cast("bigint").alias("location_matches"),
+    )
+
+
+def dim_customer_deduplicated(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, *, stage: bool = True
+) -> DataFrame:
+    """Customer dimension with one row per CRM customer, ``surrogate_key`` 1..N by customer id."""
+    rows = deduplicated_customer_rows(customers, demographics, locations)
+    return numbered_dimension(rows, ["crm_key_1"], "dim_customer_deduplicated_rows", stage=stage)[0]
+
+
 def numbered_dimension(rows: DataFrame, order: list[str], name: str, *, stage: bool = True) -> tuple[DataFrame, int]:
     """Number dimension rows 1..N and return them with N.
 

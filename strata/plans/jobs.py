@@ -49,6 +49,13 @@ def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
+def dim_customer_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    from strata.plans import gold
+
+    s = silver_tables(spark, folder)
+    return gold.dim_customer_deduplicated(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     from strata.plans import gold
 

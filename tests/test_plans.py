@@ -23,6 +23,7 @@ JOBS = [
     "column_profile",
     "dimension_key_fanout",
     "silver_sales_imputation_audit",
+    "dim_customer_deduplicated",
 ]
 
 
@@ -43,3 +44,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     df = jobs.order_fulfillment_days(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "sls_prd_key" not in plan and "sls_price" not in plan
+
+
+def test_deduplicated_customers_have_one_row_each(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/odd"
+    df = jobs.dim_customer_deduplicated(spark, folder)
+    silver_ids = jobs.silver_customers(spark, folder).filter(F.col("cst_id").isNotNull()).count()
+    row = df.agg(F.count(F.lit(1)), F.count_distinct("crm_key_1"), F.max("surrogate_key")).first()
+    assert row[0] == row[1] == row[2] == silver_ids
