@@ -26,6 +26,7 @@ SHARD_PAGES = 5_000
 CELLS = 65_536
 # Payloads from this size on are stored once.
 REVISIT_BYTES = 100
+MAX_READERS = 10_000
 RECORD_ID = "urn:page:"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -182,7 +183,9 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
                 yield _frame(rows)
 
     schema = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return manifest.select("file").repartition("file").mapInPandas(read, schema)
+    # A task per file: their rows are few, but each stands for much data.
+    tasks = min(max(manifest.count(), 1), MAX_READERS)
+    return manifest.select("file").repartition(tasks, "file").mapInPandas(read, schema)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
