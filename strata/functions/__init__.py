@@ -12,7 +12,7 @@ from strata.functions.text import (
 )
 from strata.functions.dates import parse_compact_date, parse_iso_date
 from strata.functions.numbers import extract_int, parse_int
-from strata.functions.measures import impute_factor, impute_total, repair_sign
+from strata.functions.measures import impute_factor, impute_total, repair_measures, repair_sign
 from strata.functions.reconcile import reconcile
 
 __all__ = [
@@ -26,6 +26,7 @@ __all__ = [
     "parse_int",
     "parse_iso_date",
     "reconcile",
+    "repair_measures",
     "repair_sign",
     "trim_spaces",
 ]

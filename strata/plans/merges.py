@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
@@ -94,7 +94,10 @@ def merge_products(target: VersionedTable, batch: DataFrame, batch_id: str) -> N
     """Upsert a batch of raw product rows by prd_id and rebuild dates of the keys it touches."""
     if target.applied(batch_id):
         return
-    incoming = materialize(_product_rows(batch), "product_batch")
+    # A prd_id repeated inside the batch keeps its newest version.
+    newest = Window.partitionBy("prd_id").orderBy(F.desc_nulls_last("orig_start_dt"), F.desc_nulls_last("prd_key"))
+    incoming = _product_rows(batch).withColumn("__n", F.row_number().over(newest)).filter("__n = 1").drop("__n")
+    incoming = materialize(incoming, "product_batch")
     stored = target.current()
     if stored is None:
         target.commit(_repair(incoming), batch_id)
@@ -102,7 +105,9 @@ def merge_products(target: VersionedTable, batch: DataFrame, batch_id: str) -> N
     base_cols = incoming.columns
     kept = stored.select(*base_cols).join(incoming.select("prd_id"), "prd_id", "left_anti")
     merged = kept.unionByName(incoming)
-    touched = incoming.select("prd_key").distinct()
+    # A prd_id that moves to another key changes both keys.
+    left = stored.join(incoming.select("prd_id"), "prd_id", "left_semi").select("prd_key")
+    touched = incoming.select("prd_key").union(left).distinct()
     rebuilt = _repair(merged.join(touched, "prd_key", "left_semi").select(*base_cols))
     untouched = stored.join(touched, "prd_key", "left_anti").select(*rebuilt.columns)
     target.commit(untouched.unionByName(rebuilt), batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import ISO_DATE_SHAPE, parse_compact_date, parse_iso_date
-from strata.functions.measures import impute_factor, impute_total, repair_sign
+from strata.functions.measures import repair_measures, repair_sign
 from strata.functions.numbers import INTEGER_TEXT, SIGNED_INTEGER_TEXT
 from strata.functions.text import trim_spaces
 from strata.operators.joins import duplicate_key_rows, null_aware_not_in
@@ -326,12 +326,9 @@ def silver_sales_imputation_audit(sales: DataFrame) -> DataFrame:
         repair_sign("sls_quantity").alias("fixed_quantity"),
         repair_sign("sls_price").alias("fixed_price"),
     )
-    s, q, p = F.col("fixed_sales"), F.col("fixed_quantity"), F.col("fixed_price")
+    sales_, quantity, price = repair_measures("raw_sales", "raw_quantity", "raw_price")
     repaired = fixed.select(
-        "*",
-        impute_total(s, q, p).alias("silver_sales"),
-        impute_factor(q, s, p).alias("silver_quantity"),
-        impute_factor(p, s, q).alias("silver_price"),
+        "*", sales_.alias("silver_sales"), quantity.alias("silver_quantity"), price.alias("silver_price")
     )
     consistent = F.col("silver_sales").cast("bigint") == (
         F.col("silver_quantity").cast("bigint") * F.col("silver_price").cast("bigint")

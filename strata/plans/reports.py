@@ -203,8 +203,9 @@ def fact_sales_version_at_order(sales: DataFrame, products: DataFrame) -> DataFr
 
 def current_product_versions(products: DataFrame) -> DataFrame:
     """Each raw product key's latest-ending versions (open counts as latest), with version count."""
-    counted = products.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("prd_key")))
-    return current_rows(counted, ["prd_key"], "prd_end_dt").select(
+    versions = products.groupBy(F.col("prd_key").alias("__key")).agg(F.count(F.lit(1)).alias("versions"))
+    current = current_rows(products, ["prd_key"], "prd_end_dt")
+    return current.join(versions, F.col("prd_key").eqNullSafe(F.col("__key"))).select(
         "prd_id", "prd_key", "prd_clean_key", "prd_start_dt", "prd_end_dt", F.col("versions").cast("bigint")
     )
 

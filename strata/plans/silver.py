@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from strata.functions import (
     decode,
     extract_int,
-    impute_factor,
-    impute_total,
     normalize_synonyms,
     parse_compact_date,
     parse_int,
     parse_iso_date,
-    repair_sign,
+    repair_measures,
     trim_spaces,
 )
 from strata.operators.history import repair_validity
@@ -134,26 +132,17 @@ def silver_sales(raw: DataFrame) -> DataFrame:
     the other two determine it.  Totals that disagree with quantity x price
     are kept.
     """
-    s = repair_sign("sls_sales")
-    q = repair_sign("sls_quantity")
-    p = repair_sign("sls_price")
-    staged = raw.select(
+    sales, quantity, price = repair_measures("sls_sales", "sls_quantity", "sls_price")
+    return raw.select(
         trim_spaces("sls_ord_num").alias("sls_ord_num"),
         trim_spaces("sls_prd_key").alias("sls_prd_key"),
         F.col("sls_cust_id").cast("int").alias("sls_cust_id"),
         parse_compact_date("sls_order_dt").alias("sls_order_dt"),
         parse_compact_date("sls_ship_dt").alias("sls_ship_dt"),
         parse_compact_date("sls_due_dt").alias("sls_due_dt"),
-        s.alias("__s"),
-        q.alias("__q"),
-        p.alias("__p"),
-    )
-    s, q, p = F.col("__s"), F.col("__q"), F.col("__p")
-    return staged.select(
-        *SILVER_SALES_COLUMNS[:6],
-        impute_total(s, q, p).alias("sls_sales"),
-        impute_factor(q, s, p).alias("sls_quantity"),
-        impute_factor(p, s, q).alias("sls_price"),
+        sales.alias("sls_sales"),
+        quantity.alias("sls_quantity"),
+        price.alias("sls_price"),
     )
 
 

@@ -21,7 +21,9 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/_log")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             # Nothing committed yet.
             return None
 

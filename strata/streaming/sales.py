@@ -153,7 +153,9 @@ def quarantine_count_table(spark: SparkSession, sink: str) -> DataFrame:
     reasons = spark.createDataFrame([(r,) for r in quarantine.REASONS], "reason string")
     try:
         counted = latest_groups(spark, sink, ["reason"])
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No micro-batch ran, so nothing was written.
         counted = spark.createDataFrame([], "reason string, n bigint")
     joined = reasons.join(counted, "reason", "left")

@@ -23,28 +23,29 @@ MEASURES = [
     (90, 0, None),  # zero quantity: price stays missing
     (None, None, 5),  # two missing: nothing can be filled
     (None, None, None),
-    (INT_MIN, 1, 1),  # no 32-bit absolute value: treated as missing
-    (12, 2, INT_MIN),  # price unusable, filled from the others
+    (INT_MIN, 1, 1),  # no 32-bit absolute value: stays missing
+    (12, 2, INT_MIN),  # price not NULL, so not filled
+    (INT_MIN, None, 2),  # quantity filled, total without a 32-bit value
     (INT_MAX, 1, INT_MAX),  # kept as is, totals disagree
     (100, 2, 50),  # repeated line
 ]
 
 
 def _silver(s, q, p):
-    def fix(v):
-        return None if v is None or abs(v) > INT_MAX else abs(v)
+    def narrow(v):
+        return None if v is None or v > INT_MAX else v
 
-    s, q, p = fix(s), fix(q), fix(p)
-    fs = s if s is not None else (q * p if q is not None and p is not None and q * p <= INT_MAX else None)
-
-    def factor(f, total, other):
-        if f is not None:
-            return f
-        if total is None or other is None or other == 0 or total % other:
-            return None
-        return total // other
-
-    return (s, q, p), (fs, factor(q, s, p), factor(p, s, q))
+    raw = (s, q, p)
+    s, q, p = (None if v is None else abs(v) for v in raw)
+    fixed = tuple(map(narrow, (s, q, p)))
+    if raw.count(None) == 1:
+        if s is None:
+            s = q * p
+        elif q is None:
+            q = s // p if p and s % p == 0 else None
+        else:
+            p = s // q if q and s % q == 0 else None
+    return fixed, tuple(map(narrow, (s, q, p)))
 
 
 def _expected():
