@@ -210,16 +210,16 @@ def remove_contamination(
     hits = materialize(
         find_contamination(docs, benchmark, window=window)
         .filter(F.size("spans") > 0)
-        .select("doc_id", "spans", (hit_words / F.col("n_words")).alias("coverage")),
+        .select("doc_id", F.col("spans").alias("_hit_spans"), (hit_words / F.col("n_words")).alias("_coverage")),
         "contamination",
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(text=[cut_words(t, s) for t, s in zip(batch["text"], batch["spans"], strict=True)])
+            yield batch.assign(text=[cut_words(t, s) for t, s in zip(batch["text"], batch["_hit_spans"], strict=True)])
 
-    mended = docs.join(hits.filter(F.col("coverage") <= max_coverage), "doc_id").select(*docs.columns, "spans")
-    mended = mended.mapInPandas(cut, mended.schema).drop("spans")
+    mended = docs.join(hits.filter(F.col("_coverage") <= max_coverage), "doc_id").select(*docs.columns, "_hit_spans")
+    mended = mended.mapInPandas(cut, mended.schema).drop("_hit_spans")
     if "n_chars" in docs.columns:
         mended = mended.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.join(hits, "doc_id", "left_anti").select(*docs.columns).union(mended)

@@ -141,14 +141,14 @@ def drop_duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         duplicate_lines(docs, percent=percent)
         .filter(~F.col("kept"))
         .groupBy("doc_id")
-        .agg(F.collect_set("line_no").alias("removed_lines"))
+        .agg(F.collect_set("line_no").alias("_removed_lines"))
     )
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i))
-    cut = docs.join(removed, "doc_id", "left").withColumn("left_lines", F.when(F.col("removed_lines").isNotNull(), left))
-    cut = cut.filter(F.col("left_lines").isNull() | F.exists("left_lines", lambda s: F.trim(s) != ""))
-    changed = {"text": F.coalesce(F.array_join("left_lines", "\n"), "text")}
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed_lines", i))
+    cut = docs.join(removed, "doc_id", "left").withColumn("_left_lines", F.when(F.col("_removed_lines").isNotNull(), left))
+    cut = cut.filter(F.col("_left_lines").isNull() | F.exists("_left_lines", lambda s: F.trim(s) != ""))
+    changed = {"text": F.coalesce(F.array_join("_left_lines", "\n"), "text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("left_lines").isNull(), F.col("n_chars")).otherwise(
-            F.length(F.array_join("left_lines", "\n"))
+        changed["n_chars"] = F.when(F.col("_left_lines").isNull(), F.col("n_chars")).otherwise(
+            F.length(F.array_join("_left_lines", "\n"))
         )
     return cut.withColumns(changed).select(*docs.columns)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from strata.operators.storage import materialize
+
 SPACE = r"[ \t-\r]"
 COMMON_WORDS, COMMON_CHARS = 20, 5
 # Languages with a smaller share of the corpus get no reference, so there are at most 100.
@@ -128,8 +130,18 @@ def language_references(docs: DataFrame) -> list[Row]:
     ).collect()
 
 
-def _judged(docs: DataFrame) -> DataFrame:
-    """Counts, distances and verdict, with the whole input row in ``row``."""
+def judge_quality(docs: DataFrame) -> DataFrame:
+    """Counts and verdict for every document.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.
+    Words lie between ASCII white space; a null text has none.  A document of an
+    unknown or rare language is compared with every reference, and the nearest
+    counts.
+
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    base_failed (fewer than 10 words, or over 20% of them repeated),
+    class_distance, word_distance (null below the least length) and kept.
+    """
     found = language_references(docs)
     common = sorted({word for r in found for word in r.word})
     references = F.array(
@@ -145,11 +157,10 @@ def _judged(docs: DataFrame) -> DataFrame:
     )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     counted = (
-        _count_classes(docs.select(F.struct("*").alias("row"), "doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")))
+        _count_classes(docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")))
         .withColumn("words", _words(F.col("text")))
         .withColumn("lines", lines)
         .select(
-            "row",
             "doc_id",
             "lang",
             F.size("words").cast("bigint").alias("n_words"),
@@ -175,7 +186,6 @@ def _judged(docs: DataFrame) -> DataFrame:
         F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE
     )
     return counted.select(
-        "row",
         "doc_id",
         "n_words",
         "word_chars",
@@ -188,21 +198,8 @@ def _judged(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", ~F.col("base_failed") & ~far)
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
-    """Counts and verdict for every document.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.
-    Words lie between ASCII white space; a null text has none.  A document of an
-    unknown or rare language is compared with every reference, and the nearest
-    counts.
-
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed (fewer than 10 words, or over 20% of them repeated),
-    class_distance, word_distance (null below the least length) and kept.
-    """
-    return _judged(docs).drop("row")
-
-
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
-    return _judged(docs).filter("kept").select("row.*")
+    # Stored first: a filter on the verdict would be moved below and repeat its expressions.
+    verdicts = materialize(judge_quality(docs).select("doc_id", "kept"), "quality_verdicts")
+    return docs.join(verdicts.filter(~F.col("kept")), "doc_id", "left_anti").select(*docs.columns)
