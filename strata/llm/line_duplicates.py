@@ -120,13 +120,18 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     groups = groups.join(heads, "row", "left").filter("copies > 1 or component != row or head")
     ids = lines.select("doc_id", "line_no", "h1", "h2").join(groups.select("h1", "h2", "component"), ["h1", "h2"], "left")
     ids = materialize(ids.select("doc_id", "line_no", "component"), "line_components")
-    heads = ids.filter("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    return ids.join(heads, "component", "left").select(
+    grouped = ids.filter("component is not null")
+    heads = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    # Lines without company skip the join: their null component would bring them into one task.
+    own = F.struct("doc_id", "line_no")
+    alone = ids.filter("component is null").select("doc_id", "line_no", own.alias("first"))
+    placed = grouped.join(heads, "component").select("doc_id", "line_no", "first").union(alone)
+    return placed.select(
         "doc_id",
         "line_no",
-        F.coalesce("first.doc_id", "doc_id").alias("first_doc_id"),
-        F.coalesce("first.line_no", "line_no").alias("first_line_no"),
-        F.coalesce(F.struct("doc_id", "line_no") == F.col("first"), F.lit(True)).alias("kept"),
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.line_no").alias("first_line_no"),
+        (own == F.col("first")).alias("kept"),
     )
 
 
