@@ -75,33 +75,25 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     """
     signature = F.slice(F.array_distinct(F.sort_array(shingle_hashes(F.col("line")))), 1, SIGNATURE)
     values = [f"s{i}" for i in range(SIGNATURE)]
-    lines = materialize(
-        split_lines(docs)
-        .withColumn("signature", F.when(F.col("line").rlike(r"[\p{L}\p{N}]"), signature))
-        .select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            "line_no",
-            "line",
-            F.xxhash64("line").alias("h1"),
-            F.xxhash64(F.lit(1), "line").alias("h2"),
-            *[F.get("signature", F.lit(i)).alias(v) for i, v in enumerate(values)],
-        ),
-        "lines",
-    )
+    same_line = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
+    lines = materialize(split_lines(docs).withColumn("row", F.monotonically_increasing_id()), "lines")
     first = materialize(
-        lines.filter("s0 is not null")
+        lines.filter(F.col("line").rlike(r"[\p{L}\p{N}]"))
+        .withColumn("signature", signature)
+        .select("row", *same_line, *[F.get("signature", F.lit(i)).alias(v) for i, v in enumerate(values)])
         .groupBy("h1", "h2")
         .agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), *[F.min(v).alias(v) for v in values]),
         "first_lines",
     )
-    banded = first.select("row", F.explode(_band_keys(values)).alias("band"))
+    every = first.select("row", F.explode(_band_keys(values)).alias("band"))
+    # Most buckets hold one line; they go before leaders are chosen, whose rows are much wider.
+    shared = every.groupBy("band").count().filter("count > 1").select("band")
+    banded = materialize(every.join(shared, "band"), "line_bands")
     turns = [F.col("band").bitwiseXOR(F.lit(turn)) for turn in LEADER_TURNS]
-    leaders = banded.groupBy("band").agg(
-        F.count(F.lit(1)).alias("members"), *[F.min(F.col("row").bitwiseXOR(t)).alias(f"l{i}") for i, t in enumerate(turns)]
-    )
-    leaders = leaders.filter("members > 1").select(
-        "band", F.array_distinct(F.array(*[F.col(f"l{i}").bitwiseXOR(t) for i, t in enumerate(turns)])).alias("leaders")
+    leaders = (
+        banded.groupBy("band")
+        .agg(*[F.min(F.col("row").bitwiseXOR(t)).alias(f"l{i}") for i, t in enumerate(turns)])
+        .select("band", F.array_distinct(F.array(*[F.col(f"l{i}").bitwiseXOR(t) for i, t in enumerate(turns)])).alias("leaders"))
     )
     pairs = (
         banded.join(leaders, "band")
@@ -118,7 +110,7 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     )
     heads = alike.select("component").distinct().select(F.col("component").alias("row"), F.lit(True).alias("head"))
     groups = groups.join(heads, "row", "left").filter("copies > 1 or component != row or head")
-    ids = lines.select("doc_id", "line_no", "h1", "h2").join(groups.select("h1", "h2", "component"), ["h1", "h2"], "left")
+    ids = lines.select("doc_id", "line_no", *same_line).join(groups.select("h1", "h2", "component"), ["h1", "h2"], "left")
     ids = materialize(ids.select("doc_id", "line_no", "component"), "line_components")
     grouped = ids.filter("component is not null")
     heads = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
