@@ -69,10 +69,10 @@ def _repeated_words(words: Column) -> Column:
     hashes = F.when(F.size(words) > REPEAT_WORDS, F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window)))
 
     def covered(hashes: Column) -> Column:
-        placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         twice = F.transform(
             F.array(placed),
-            lambda rows: F.array_sort(
+            lambda rows: F.sort_array(
                 F.transform(
                     F.filter(
                         rows,
@@ -104,13 +104,17 @@ def language_references(docs: DataFrame) -> list[Row]:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"))
     # Long words are counted but not told apart: they are many, and none is common.
-    worded = texts.select("lang", _words(F.col("text")).alias("words"))
-    totals = worded.groupBy("lang").agg(F.sum(F.size("words")).alias("total"))
-    short = F.filter("words", lambda w: F.length(w) <= COMMON_CHARS)
-    words = worded.select("lang", F.explode(short).alias("word")).groupBy("lang", "word").count()
+    short = F.when(F.length("word") <= COMMON_CHARS, F.col("word"))
+    words = (
+        texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+        .groupBy("lang", short.alias("word"))
+        .count()
+    )
+    totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
-        words.withColumn("rank", rank)
+        words.filter("word is not null")
+        .withColumn("rank", rank)
         .filter(F.col("rank") <= COMMON_WORDS)
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "count"))).alias("common"))
