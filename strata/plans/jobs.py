@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import data_tests, profiling, reports, silver
+from strata.plans import data_tests, orders, profiling, reports, silver
 from strata.plans.warehouse import Gold, gold_from_silver, raw_tables, silver_tables
 
 # ---------------------------------------------------------------- silver
@@ -472,3 +472,26 @@ def silver_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def silver_sales_imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per sales measure: lines missing, negated, filled in by silver, still missing."""
     return profiling.silver_sales_imputation_audit(raw_tables(spark, folder)["crm_sales_details"])
+
+
+# ------------------------------------------------- orders and customers
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer's attributes with its validity dates."""
+    return silver.customer_history(raw_tables(spark, folder)["crm_cust_info"])
+
+
+def consolidate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with repeats of an order, customer and product merged."""
+    return orders.consolidate_order_lines(silver_sales(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in one order, with their lift."""
+    return orders.products_bought_together(silver_sales(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again later, and their revenue."""
+    return orders.customer_cohort_retention(silver_sales(spark, folder))

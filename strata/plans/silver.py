@@ -7,7 +7,7 @@ are narrow projections that stay in one codegen stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -73,6 +73,17 @@ SILVER_PRODUCT_COLUMNS = [
 ]
 
 
+def _customer_attributes() -> list:
+    """Customer key, trimmed names and expanded codes."""
+    return [
+        F.col("cst_key"),
+        trim_spaces("cst_firstname").alias("cst_firstname"),
+        trim_spaces("cst_lastname").alias("cst_lastname"),
+        decode("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
+        decode("cst_gndr", CUSTOMER_GENDER).alias("cst_gndr"),
+    ]
+
+
 def silver_customers(raw: DataFrame) -> DataFrame:
     """One newest row per customer id.
 
@@ -87,15 +98,38 @@ def silver_customers(raw: DataFrame) -> DataFrame:
     newest = latest_per_key(parsed, ["cst_id"], order)
     return newest.select(
         F.col("cst_id").cast("int").alias("cst_id"),
-        F.col("cst_key"),
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
-        decode("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        decode("cst_gndr", CUSTOMER_GENDER).alias("cst_gndr"),
+        *_customer_attributes(),
         F.col("__date").alias("cst_create_date"),
     )
 
 
+def customer_history(raw: DataFrame) -> DataFrame:
+    """One row per version of a customer's attributes, with the dates it was valid.
+
+    Rows of one customer and create date are reduced to the one that
+    :func:`silver_customers` would choose; a missing date comes last.  A row
+    that changes no attribute starts no version.  At most one row per customer
+    and day reaches the version windows, however often rows are repeated.
+    """
+    day = F.coalesce(F.unix_date("__date"), F.lit(2**31 - 1))
+    dated = raw.withColumn("__date", parse_iso_date("cst_create_date")).withColumn("__day", day)
+    daily = latest_per_key(dated, ["cst_id", "__day"], [F.col(c).asc_nulls_last() for c in CUSTOMER_RAW_ORDER])
+    names = CUSTOMER_RAW_ORDER[:-1]
+    rows = daily.select(F.col("cst_id").cast("int").alias("cst_id"), *_customer_attributes(), "__date", "__day")
+    in_order = Window.partitionBy("cst_id").orderBy("__day")
+    changed = rows.withColumn("__before", F.lag(F.struct(*names)).over(in_order)).filter(
+        F.col("__before").isNull() | ~F.col("__before").eqNullSafe(F.struct(*names))
+    )
+    return changed.select(
+        "cst_id",
+        F.row_number().over(in_order).alias("version"),
+        *names,
+        F.col("__date").alias("valid_from"),
+        F.date_sub(F.lead("__date").over(in_order), 1).alias("valid_to"),
+        F.lead("__day").over(in_order).isNull().alias("is_current"),
+    )
+
+
 def product_key_parts(prd_key) -> tuple:
     """(clean key, category code) of a product key.
 
