@@ -33,8 +33,10 @@ def shingle_hashes(line: Column, chars: int = SHINGLE_CHARS) -> Column:
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """Rows doc_id, line_no (from 0) and line of every text, cut at line feeds."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """Rows doc_id, line_no (from 0) and line of every text, cut at line feeds; h1 and h2 are 128 bits that tell lines apart."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+        "*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
+    )
 
 
 def _band_keys(values: list[str]) -> Column:
@@ -44,13 +46,13 @@ def _band_keys(values: list[str]) -> Column:
     return F.array_compact(F.array(alone, *pairs))
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, first: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) of line numbers whose shingle sets are similar enough."""
     wanted = pairs.select("u").union(pairs.select("v")).distinct()
+    # Stored, so that its true size decides whether the texts have to be shuffled to it.
+    wanted = materialize(first.join(wanted, first["row"] == wanted["u"]).select("u", "doc_id", "line_no", "h1"), "compared_lines")
     sets = materialize(
-        lines.join(wanted, lines["row"] == wanted["u"]).select(
-            "u", F.array_distinct(shingle_hashes(F.col("line"))).alias("s")
-        ),
+        lines.join(wanted, ["doc_id", "line_no", "h1"]).select("u", F.array_distinct(shingle_hashes(F.col("line"))).alias("s")),
         "line_sets",
     )
     both = pairs.join(sets, "u").join(sets.select(F.col("u").alias("v"), F.col("s").alias("t")), "v")
@@ -75,14 +77,15 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     """
     signature = F.slice(F.array_distinct(F.sort_array(shingle_hashes(F.col("line")))), 1, SIGNATURE)
     values = [f"s{i}" for i in range(SIGNATURE)]
-    same_line = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
-    lines = materialize(split_lines(docs).withColumn("row", F.monotonically_increasing_id()), "lines")
+    # Never stored: splitting the texts again is cheaper than a second copy of them.
+    lines = split_lines(docs)
     first = materialize(
         lines.filter(F.col("line").rlike(r"[\p{L}\p{N}]"))
         .withColumn("signature", signature)
-        .select("row", *same_line, *[F.get("signature", F.lit(i)).alias(v) for i, v in enumerate(values)])
+        .select("doc_id", "line_no", "h1", "h2", *[F.get("signature", F.lit(i)).alias(v) for i, v in enumerate(values)])
         .groupBy("h1", "h2")
-        .agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), *[F.min(v).alias(v) for v in values]),
+        .agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count(F.lit(1)).alias("copies"), *[F.min(v).alias(v) for v in values])
+        .select(F.monotonically_increasing_id().alias("row"), "h1", "h2", "at.*", "copies", *values),
         "first_lines",
     )
     every = first.select("row", F.explode(_band_keys(values)).alias("band"))
@@ -102,23 +105,19 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         .select(F.greatest("row", "leader").alias("u"), F.least("row", "leader").alias("v"))
         .distinct()
     )
-    alike = connected_components(_confirmed(materialize(pairs, "line_pairs"), lines.select("row", "line"), percent))
-
-    # Lines that have company, under the number of their component.
-    groups = first.join(alike, first["row"] == alike["node"], "left").select(
-        "h1", "h2", "copies", "row", F.coalesce("component", "row").alias("component")
+    alike = connected_components(_confirmed(materialize(pairs, "line_pairs"), first, lines, percent))
+
+    # Different lines that have company, with the first place of any line of their component.
+    heads = alike.select(F.col("component").alias("node"), "component").distinct()
+    grouped = first.join(alike.union(heads), first["row"] == F.col("node"), "left").filter("copies > 1 or node is not null")
+    grouped = grouped.select("h1", "h2", F.coalesce("component", "row").alias("component"), F.struct("doc_id", "line_no").alias("at"))
+    grouped = materialize(grouped, "line_groups")
+    heads = grouped.groupBy("component").agg(F.min("at").alias("first"))
+    placed = lines.drop("line").join(
+        materialize(grouped.join(heads, "component").select("h1", "h2", "first"), "line_heads"), ["h1", "h2"], "left"
     )
-    heads = alike.select("component").distinct().select(F.col("component").alias("row"), F.lit(True).alias("head"))
-    groups = groups.join(heads, "row", "left").filter("copies > 1 or component != row or head")
-    ids = lines.select("doc_id", "line_no", *same_line).join(groups.select("h1", "h2", "component"), ["h1", "h2"], "left")
-    ids = materialize(ids.select("doc_id", "line_no", "component"), "line_components")
-    grouped = ids.filter("component is not null")
-    heads = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    # Lines without company skip the join: their null component would bring them into one task.
     own = F.struct("doc_id", "line_no")
-    alone = ids.filter("component is null").select("doc_id", "line_no", own.alias("first"))
-    placed = grouped.join(heads, "component").select("doc_id", "line_no", "first").union(alone)
-    return placed.select(
+    return placed.withColumn("first", F.coalesce("first", own)).select(
         "doc_id",
         "line_no",
         F.col("first.doc_id").alias("first_doc_id"),
