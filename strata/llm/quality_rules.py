@@ -9,6 +9,8 @@ least length.  Only DataFrame operations are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -28,19 +30,19 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE + "+"), "")
 
 
-def _count(text: Column, others: str) -> Column:
-    """Characters of ``text`` outside the given class."""
-    return F.length(F.regexp_replace(text, others, ""))
+def _count(text: Column, kind: str) -> Column:
+    """Characters of ``text`` in the given class; cutting there is much faster than replacing the others."""
+    return F.size(F.split(text, kind)) - 1
 
 
 def _count_classes(docs: DataFrame) -> DataFrame:
     """Adds visible, upper, digits and symbols: how many characters of ``text`` are of each class."""
     return docs.select(
         "*",
-        _count(F.col("text"), SPACE + "+").alias("visible"),
-        _count(F.col("text"), "[^A-Z]+").alias("upper"),
-        _count(F.col("text"), "[^0-9]+").alias("digits"),
-        _count(F.col("text"), "[^#*$%&|<>]+").alias("symbols"),
+        (F.length("text") - _count(F.col("text"), SPACE)).alias("visible"),
+        _count(F.col("text"), "[A-Z]").alias("upper"),
+        _count(F.col("text"), "[0-9]").alias("digits"),
+        _count(F.col("text"), "[#*$%&|<>]").alias("symbols"),
     )
 
 
@@ -63,10 +65,27 @@ def jensen_shannon(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash per window of five words, joined from hashes of one, two and four words."""
+
+    def joined(left: Column, right: Column, shift: int) -> Column:
+        return F.zip_with(left, F.slice(right, shift + 1, F.size(right)), lambda a, b: F.xxhash64(a, b))
+
+    def windows(one: Column) -> Column:
+        five = _with(joined(one, one, 1), lambda two: joined(joined(two, two, 2), one, 4))
+        return F.slice(five, 1, F.greatest(F.size(one) - REPEAT_WORDS + 1, F.lit(0)))
+
+    return _with(F.transform(words, lambda w: F.xxhash64(w)), windows)
+
+
 def _repeated_words(words: Column) -> Column:
     """Words that lie in windows of REPEAT_WORDS words found twice or more."""
-    shifted = [F.slice(words, k + 1, F.greatest(F.size(words) - REPEAT_WORDS + 1, F.lit(0))) for k in range(REPEAT_WORDS)]
-    hashes = F.when(F.size(words) > REPEAT_WORDS, F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window)))
+    hashes = F.when(F.size(words) > REPEAT_WORDS, _window_hashes(words))
 
     def covered(hashes: Column) -> Column:
         placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -93,10 +112,8 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.get(gaps, F.lit(0))
 
-    count = F.transform(
-        F.array(hashes), lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)
-    )
-    return F.coalesce(F.get(count, F.lit(0)), F.lit(0))
+    count = _with(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0))
+    return F.coalesce(count, F.lit(0))
 
 
 def language_references(docs: DataFrame) -> list[Row]:
