@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions import reconcile
 from strata.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, splittable_left_join
 from strata.operators.keys import bucket_bounds, with_surrogate_key
+from strata.operators.numbering import number_rows, store_ordered
 from strata.operators.ranking import current_rows
 from strata.operators.storage import materialize
 
@@ -157,16 +158,18 @@ def dim_customer_deduplicated(
 def numbered_dimension(rows: DataFrame, order: list[str], name: str, *, stage: bool = True) -> tuple[DataFrame, int]:
     """Number dimension rows 1..N and return them with N.
 
-    With ``stage`` the rows are written to the checkpoint folder once, so
-    counting, sampling bucket boundaries and numbering read the stored rows
-    instead of recomputing the joins.  The stored rows carry a row id, used
-    as the last tie-break: rows equal on every ordering column are then
-    still spread over buckets, however many there are.
+    With ``stage`` the rows are written to the checkpoint folder, so the joins
+    run once, and numbered by stored range partitions: the plan is the same
+    at every size.  The stored rows carry a row id, used as the last
+    tie-break: rows equal on every ordering column are then still spread over
+    partitions, however many there are.
     """
     columns = rows.columns
     if stage:
         rows = materialize(rows.withColumn("__row_id", F.monotonically_increasing_id()), name)
-        order = [*order, "__row_id"]
+        ordered = store_ordered(rows, [F.col(c).asc_nulls_last() for c in [*order, "__row_id"]], f"{name}_ordered")
+        numbered = number_rows(ordered, "__before").withColumn("surrogate_key", (F.col("__before") + 1).cast("bigint"))
+        return numbered.select("surrogate_key", *columns), rows.count()
     total = rows.count()
     bounds = bucket_bounds(rows, order, total=total)
     numbered = with_surrogate_key(rows, order, bounds=bounds)

@@ -2,9 +2,9 @@
 
 All jobs take a source (a folder of Parquet files, or a glob naming them),
 a sink folder and a checkpoint folder.  ``run`` drives a query with the
-available-now trigger, which consumes everything present in bounded
-micro-batches and stops; restarting with the same checkpoint resumes where
-the last committed batch ended, so lines are neither lost nor repeated.
+available-now trigger, which consumes everything present and stops;
+restarting with the same checkpoint resumes where the last committed batch
+ended, so lines are neither lost nor repeated.
 No watermark is set: late lines update their own dates and nothing is
 dropped.  The state of the aggregates is one row per order date or per
 reason, which grows with the calendar, not with the line count.
@@ -21,8 +21,6 @@ from strata.plans import gold, quarantine
 from strata.plans.silver import silver_sales
 from strata.sources.schemas import raw_schema
 
-LINES_PER_TRIGGER_FILES = 1
-
 
 def table_glob(folder: str, table: str) -> str:
     """A glob naming exactly ``<folder>/<table>.parquet``, file or folder.
@@ -33,14 +31,16 @@ def table_glob(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
-def read_sales_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int = LINES_PER_TRIGGER_FILES) -> DataFrame:
-    """Raw order lines as a stream under their declared schema, oldest files first."""
-    return (
-        spark.readStream.schema(raw_schema("crm_sales_details"))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+def read_sales_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw order lines as a stream under their declared schema, oldest files first.
+
+    A batch takes all files that have arrived, so a backlog is read in parallel,
+    unless ``max_files_per_trigger`` bounds it.
+    """
+    reader = spark.readStream.schema(raw_schema("crm_sales_details")).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 def run(query: StreamingQuery) -> None:
