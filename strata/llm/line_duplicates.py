@@ -1,10 +1,10 @@
 """Fuzzy line deduplication by MinHash, in DataFrame operations only.
 
-A line is the set of its character shingles: runs of characters that start
-after white space and, in scripts written without spaces, at every character.
-The smallest hashes of the set are its signature, and every pair of them is a
-band key, so two similar lines meet unless they share fewer than two of their
-smallest hashes.  Lines that meet are compared on their full sets, the links
+A line is the set of its character shingles, one from every character on.  Its
+signature is the smallest hashes of fewer shingles that still cover the line:
+those that start after white space, inside long words and, in scripts written
+without spaces, at every character.  Every pair of these hashes is a band key, so
+two similar lines meet unless they share fewer than two of them.  Lines that meet are compared on their full sets, the links
 are joined into components, and one line of each component is kept: the first
 by document and position.
 """
@@ -26,10 +26,21 @@ SIGNATURE = 5
 LEADER_TURNS = (0, 0x55555555, 0x33333333, 0x0F0F0F0F)
 
 
-def shingle_hashes(line: Column, chars: int = SHINGLE_CHARS) -> Column:
-    """Hashes of the shingles of a line, repeats included."""
-    starts = rf"(?s)(?<![\x21-⿿])(?=(.{{1,{chars}}}))"
-    return F.transform(F.regexp_extract_all(line, F.lit(starts), F.lit(1)), lambda s: F.xxhash64(s))
+def _hashes(line: Column, start: str) -> Column:
+    """Hashes of the shingles that begin where ``start`` matches, repeats included."""
+    shingle = rf"(?s){start}(?=(.{{1,{SHINGLE_CHARS}}}))"
+    return F.transform(F.regexp_extract_all(line, F.lit(shingle), F.lit(1)), lambda s: F.xxhash64(s))
+
+
+def shingle_set(line: Column) -> Column:
+    """Hashes of the shingles that begin at every character of a line."""
+    return F.array_distinct(_hashes(line, ""))
+
+
+def line_signature(line: Column) -> Column:
+    """The smallest hashes of shingles that together cover the whole line."""
+    starts = rf"(?:(?<![\x21-⿿])|(?<=[\x21-⿿]{{{SHINGLE_CHARS}}}))"
+    return F.slice(F.array_distinct(F.sort_array(_hashes(line, starts))), 1, SIGNATURE)
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -52,7 +63,7 @@ def _confirmed(pairs: DataFrame, first: DataFrame, lines: DataFrame, percent: in
     # Stored, so that its true size decides whether the texts have to be shuffled to it.
     wanted = materialize(first.join(wanted, first["row"] == wanted["u"]).select("u", "doc_id", "line_no", "h1"), "compared_lines")
     sets = materialize(
-        lines.join(wanted, ["doc_id", "line_no", "h1"]).select("u", F.array_distinct(shingle_hashes(F.col("line"))).alias("s")),
+        lines.join(wanted, ["doc_id", "line_no", "h1"]).select("u", shingle_set(F.col("line")).alias("s")),
         "line_sets",
     )
     both = pairs.join(sets, "u").join(sets.select(F.col("u").alias("v"), F.col("s").alias("t")), "v")
@@ -75,13 +86,12 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     Returns doc_id, line_no, first_doc_id, first_line_no (the first line of the
     component) and kept.
     """
-    signature = F.slice(F.array_distinct(F.sort_array(shingle_hashes(F.col("line")))), 1, SIGNATURE)
     values = [f"s{i}" for i in range(SIGNATURE)]
     # Never stored: splitting the texts again is cheaper than a second copy of them.
     lines = split_lines(docs)
     first = materialize(
         lines.filter(F.col("line").rlike(r"[\p{L}\p{N}]"))
-        .withColumn("signature", signature)
+        .withColumn("signature", line_signature(F.col("line")))
         .select("doc_id", "line_no", "h1", "h2", *[F.get("signature", F.lit(i)).alias(v) for i, v in enumerate(values)])
         .groupBy("h1", "h2")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count(F.lit(1)).alias("copies"), *[F.min(v).alias(v) for v in values])
