@@ -3,7 +3,7 @@
 Every language's reference is counted over the whole corpus: how characters are
 spread over classes, and how often its most common words occur.  A document
 whose own histograms lie too far from the reference, by Jensen-Shannon distance,
-is rejected.  Short documents have noisy histograms, so each comparison has a
+is rejected; one whose language has too little text for a reference is not.  Short documents have noisy histograms, so each comparison has a
 least length.  Only DataFrame operations are used.
 """
 
@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.storage import materialize
 
 SPACE = r"[ \t-\r]"
 COMMON_WORDS, COMMON_CHARS = 20, 5
-# Languages with a smaller share of the corpus get no reference, so there are at most 100.
-LEAST_SHARE = 0.01
+# Languages with fewer words in the corpus get no reference.
+REFERENCE_WORDS = 5000
 # Largest distance allowed, and least length that is compared.
 MAX_CLASS_DISTANCE, MIN_CHARS = 0.25, 250
 MAX_WORD_DISTANCE, MIN_WORDS = 0.35, 100
@@ -116,10 +116,9 @@ def _repeated_words(words: Column) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
-def language_references(docs: DataFrame) -> list[Row]:
-    """Per language: lang, classes (shares), words (the most common) and word_shares, other words last."""
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"))
+def language_references(docs: DataFrame) -> DataFrame:
+    """Per language: lang, usual_classes (shares), usual_words (the most common) and usual_shares, other words last."""
+    texts = docs.filter("lang != ''").select("lang", F.coalesce("text", F.lit("")).alias("text"))
     # Long words are counted but not told apart: they are many, and none is common.
     short = F.when(F.length("word") <= COMMON_CHARS, F.col("word"))
     words = (
@@ -127,7 +126,7 @@ def language_references(docs: DataFrame) -> list[Row]:
         .groupBy("lang", short.alias("word"))
         .count()
     )
-    totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
+    totals = words.groupBy("lang").agg(F.sum("count").alias("total")).filter(F.col("total") >= REFERENCE_WORDS)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
         words.filter("word is not null")
@@ -139,69 +138,57 @@ def language_references(docs: DataFrame) -> list[Row]:
     sums = (
         _count_classes(texts)
         .groupBy("lang")
-        .agg(F.count(F.lit(1)).alias("docs"), F.array(*[F.sum(F.expr(part)) for part in CLASSES]).alias("classes"))
+        .agg(F.array(*[F.sum(F.expr(part)) for part in CLASSES]).alias("classes"))
     )
-    share = F.col("docs") / F.sum("docs").over(Window.partitionBy())
-    large = sums.withColumn("share", share).filter(F.col("share") >= LEAST_SHARE)
-    joined = large.join(totals, "lang").join(common, "lang")
+    joined = sums.join(totals, "lang").join(common, "lang")
     found = F.transform("common", lambda w: w["count"] / F.col("total"))
     rest = F.lit(1.0) - F.aggregate(found, F.lit(0.0), lambda a, b: a + b)
     return joined.select(
-        "lang", _shares(F.col("classes").cast("array<double>")).alias("classes"), "common.word", F.concat(found, F.array(rest)).alias("word_shares")
-    ).collect()
+        "lang",
+        _shares(F.col("classes").cast("array<double>")).alias("usual_classes"),
+        F.col("common.word").alias("usual_words"),
+        F.concat(found, F.array(rest)).alias("usual_shares"),
+    )
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts and verdict for every document.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.
-    Words lie between ASCII white space; a null text has none.  A document of an
-    unknown or rare language is compared with every reference, and the nearest
-    counts.
+    Words lie between ASCII white space; a null text has none.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (fewer than 10 words, or over 20% of them repeated),
-    class_distance, word_distance (null below the least length) and kept.
+    class_distance, word_distance (null below the least length, and where the
+    language is unknown or has no reference) and kept.
     """
-    found = language_references(docs)
-    common = sorted({word for r in found for word in r.word})
-    references = F.array(
-        *[
-            F.struct(
-                F.lit(r.lang).alias("lang"),
-                F.array(*map(F.lit, r.classes)).alias("classes"),
-                F.array(*map(F.lit, r.word)).alias("words"),
-                F.array(*map(F.lit, r.word_shares)).alias("shares"),
-            )
-            for r in found
-        ]
-    )
+    # Stored, so that its true size decides how it is joined.
+    references = materialize(language_references(docs), "language_references")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     counted = (
         _count_classes(docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")))
+        .join(references, "lang", "left")
         .withColumn("words", _words(F.col("text")))
         .withColumn("lines", lines)
         .select(
             "doc_id",
-            "lang",
+            "usual_classes",
+            "usual_words",
+            "usual_shares",
             F.size("words").cast("bigint").alias("n_words"),
             F.col("visible").cast("bigint").alias("word_chars"),
             F.col("symbols").cast("bigint").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
             _repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
             _shares(F.array(*map(F.expr, CLASSES)).cast("array<double>")).alias("classes"),
-            F.filter("words", lambda w: w.isin(common)).alias("common"),
+            F.filter("words", lambda w: F.array_contains("usual_words", w)).alias("common"),
         )
     )
-    same = F.filter(references, lambda r: r["lang"] == F.coalesce("lang", F.lit("")))
-    near = F.when(F.size(same) > 0, same).otherwise(references)
-
-    def word_shares(words: Column) -> Column:
-        found = F.transform(words, lambda w: F.size(F.filter("common", lambda x: x == w)) / F.col("n_words"))
-        return F.concat(found, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(found, F.lit(0.0), lambda a, b: a + b))))
-
-    classes = F.array_min(F.transform(near, lambda r: jensen_shannon(F.col("classes"), r["classes"])))
-    words = F.array_min(F.transform(near, lambda r: F.get(F.transform(F.array(word_shares(r["words"])), lambda s: jensen_shannon(s, r["shares"])), F.lit(0))))
+    found = F.transform("usual_words", lambda w: F.size(F.filter("common", lambda x: x == w)) / F.col("n_words"))
+    shares = _with(found, lambda s: F.concat(s, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(s, F.lit(0.0), lambda a, b: a + b)))))
+    classes = jensen_shannon(F.col("classes"), F.col("usual_classes"))
+    words = _with(shares, lambda s: jensen_shannon(s, F.col("usual_shares")))
+    judged = F.col("usual_words").isNotNull()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (
         F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE
@@ -214,8 +201,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        F.when(F.col("word_chars") >= MIN_CHARS, classes).alias("class_distance"),
-        F.when(F.col("n_words") >= MIN_WORDS, words).alias("word_distance"),
+        F.when(judged & (F.col("word_chars") >= MIN_CHARS), classes).alias("class_distance"),
+        F.when(judged & (F.col("n_words") >= MIN_WORDS), words).alias("word_distance"),
     ).withColumn("kept", ~F.col("base_failed") & ~far)
 
 
