@@ -22,7 +22,8 @@ COMMON_WORDS, COMMON_CHARS = 20, 5
 REFERENCE_WORDS = 5000
 # Largest distance allowed, and least length that is compared.
 MAX_CLASS_DISTANCE, MIN_CHARS = 0.25, 250
-MAX_WORD_DISTANCE, MIN_WORDS = 0.35, 100
+# The word limit is a share of the distance that a text without any common word has.
+MAX_WORD_DISTANCE, MIN_WORDS = 0.9, 100
 REPEAT_WORDS = 5
 
 
@@ -117,7 +118,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """Per language: lang, usual_classes (shares), usual_words (the most common) and usual_shares, other words last."""
+    """Per language: lang, usual_classes (shares), usual_words (the most common), usual_shares (other words last) and word_limit."""
     texts = docs.filter("lang != ''").select("lang", F.coalesce("text", F.lit("")).alias("text"))
     # Long words are counted but not told apart: they are many, and none is common.
     short = F.when(F.length("word") <= COMMON_CHARS, F.col("word"))
@@ -143,12 +144,13 @@ def language_references(docs: DataFrame) -> DataFrame:
     joined = sums.join(totals, "lang").join(common, "lang")
     found = F.transform("common", lambda w: w["count"] / F.col("total"))
     rest = F.lit(1.0) - F.aggregate(found, F.lit(0.0), lambda a, b: a + b)
+    none = F.concat(F.transform("usual_words", lambda _: F.lit(0.0)), F.array(F.lit(1.0)))
     return joined.select(
         "lang",
         _shares(F.col("classes").cast("array<double>")).alias("usual_classes"),
         F.col("common.word").alias("usual_words"),
         F.concat(found, F.array(rest)).alias("usual_shares"),
-    )
+    ).withColumn("word_limit", MAX_WORD_DISTANCE * jensen_shannon(none, F.col("usual_shares")))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -175,6 +177,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             "usual_classes",
             "usual_words",
             "usual_shares",
+            "word_limit",
             F.size("words").cast("bigint").alias("n_words"),
             F.col("visible").cast("bigint").alias("word_chars"),
             F.col("symbols").cast("bigint").alias("n_symbols"),
@@ -191,7 +194,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     judged = F.col("usual_words").isNotNull()
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = (F.coalesce("class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE) | (
-        F.coalesce("word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE
+        F.coalesce(F.col("word_distance") > F.col("word_limit"), F.lit(False))
     )
     return counted.select(
         "doc_id",
@@ -203,7 +206,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         failed.alias("base_failed"),
         F.when(judged & (F.col("word_chars") >= MIN_CHARS), classes).alias("class_distance"),
         F.when(judged & (F.col("n_words") >= MIN_WORDS), words).alias("word_distance"),
-    ).withColumn("kept", ~F.col("base_failed") & ~far)
+        "word_limit",
+    ).withColumn("kept", ~F.col("base_failed") & ~far).drop("word_limit")
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
