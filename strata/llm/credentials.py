@@ -57,19 +57,24 @@ def linked_spans(text: str, strong: list[Span], scope: int = SCOPE) -> list[Span
     """Weak candidates with an identifier, a secret or an endpoint beside them that completes them.
 
     A secret needs an identifier or an endpoint within ``scope`` characters, an
-    identifier or endpoint needs a secret.
+    identifier or endpoint needs a secret.  The gap counts, from the end of one
+    to the start of the other.
     """
     weak = [(kind, *match.span()) for kind, pattern in WEAK.items() for match in pattern.finditer(text)]
     taken = sorted((start, end) for _, start, end in strong)
     starts = [start for start, _ in taken]
     weak = [s for s in weak if not any(end > s[1] for _, end in taken[max(0, bisect_left(starts, s[1]) - 3) : bisect_left(starts, s[2])])]
-    places: dict[bool, list[int]] = {True: [], False: []}
-    for kind, start, _ in sorted([*strong, *weak], key=lambda span: span[1]):
-        places[PARTS[kind] == "secret"].append(start)
+    # Starts in order, and the furthest end of the parts up to each.
+    places: dict[bool, tuple[list[int], list[int]]] = {True: ([], []), False: ([], [])}
+    for kind, start, end in sorted([*strong, *weak], key=lambda span: span[1]):
+        begins, ends = places[PARTS[kind] == "secret"]
+        begins.append(start)
+        ends.append(max(end, ends[-1]) if ends else end)
     out = []
     for kind, start, end in weak:
-        others = places[PARTS[kind] != "secret"]
-        if bisect_left(others, start - scope) < bisect_right(others, end + scope):
+        begins, ends = places[PARTS[kind] != "secret"]
+        before = bisect_right(begins, end + scope)
+        if before and ends[before - 1] >= start - scope:
             out.append((kind, start, end))
     return out
 
