@@ -3,8 +3,9 @@
 Markup is stripped to lines, one per block element.  Lines inside page furniture
 (menus, adverts, forms, comments and the like) count as empty.  The lengths of
 the lines are summed over a sliding window; text starts where the sum surges and
-ends where it dives, and every line between the two points is kept.  Where the
-page marks its article, only that part is measured, and any text is a surge.
+ends where it dives, and every line between the two points is kept.  Where
+article marks hold most of the page's text, they bound the result, and their lines
+weigh enough to surge however short they are.
 """
 
 from __future__ import annotations
@@ -107,15 +108,18 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None, window: int = WINDOW, surge: float = SURGE) -> str:
     """The article of a page, its blocks joined by line feeds; empty if there is none."""
     lines = page_lines(html or "")
-    if any(article for *_, article in lines):
-        return "\n".join(text for text, _, article in lines if article)
-    sums = [sum(size for _, size, _ in lines[i : i + window]) for i in range(len(lines))]
+    sizes = [size for _, size, _ in lines]
+    sums = [sum(sizes[i : i + window]) for i in range(len(lines))]
     least = surge * max(sums, default=0)
+    bounded = 2 * sum(len(text) for text, _, article in lines if article) > sum(len(text) for text, *_ in lines)
+    if bounded:
+        sizes = [max(size, int(least) + 1) if article else 0 for _, size, article in lines]
+        sums = [sum(sizes[i : i + window]) for i in range(len(lines))]
     kept, inside = [], False
-    for (text, size, _), total in zip(lines, sums, strict=True):
+    for (text, _, article), size, total in zip(lines, sizes, sums, strict=True):
         # A surge needs text of its own in the line; a dive is a window almost without text.
         inside = total > least and (inside or size > 0)
-        if inside:
+        if inside and (article or not bounded):
             kept.append(text)
     return "\n".join(kept)
 
