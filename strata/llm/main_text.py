@@ -106,7 +106,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 
 
 def main_text(html: str | None, window: int = WINDOW, surge: float = SURGE) -> str:
-    """The article of a page, its blocks joined by line feeds; empty if there is none."""
+    """The article of a page, its blocks joined by two line feeds; empty if there is none."""
     lines = page_lines(html or "")
     sizes = [size for _, size, _ in lines]
     sums = [sum(sizes[i : i + window]) for i in range(len(lines))]
@@ -121,7 +121,7 @@ def main_text(html: str | None, window: int = WINDOW, surge: float = SURGE) -> s
         inside = total > least and (inside or size > 0)
         if inside and (article or not bounded):
             kept.append(text)
-    return "\n".join(kept)
+    return "\n\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
