@@ -4,14 +4,19 @@ A line is the set of its character shingles, one from every character on.  Its
 signature is the smallest hashes of fewer shingles that still cover the line:
 those that start after white space, inside long words and, in scripts written
 without spaces, at every character.  Every pair of these hashes is a band key, so
-two similar lines meet unless they share fewer than two of them.  Lines that meet are compared on their full sets, the links
-are joined into components, and one line of each component is kept: the first
-by document and position.
+two similar lines meet unless they share fewer than two of them.
+
+Lines that meet are compared on their full sets: first with a few leaders of
+their bucket and, once these links are joined into components, with the other
+members that still lie in different components, in blocks.  One line of each
+component is kept: the first by document and position.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +27,12 @@ from strata.operators.storage import materialize
 SHINGLE_CHARS = 12
 # Five hashes give ten bands: a pair at similarity 0.8 meets in 99.3% of cases, one at 0.9 in 99.95%.
 SIGNATURE = 5
-# Each turn makes another member of a bucket the one that the others are compared with.
-LEADER_TURNS = (0, 0x55555555, 0x33333333, 0x0F0F0F0F)
+# Random members of a bucket that the others are compared with first.
+LEADERS = 4
+# Lines of one side, about, when two blocks of a bucket are compared.
+BLOCK_LINES = 500
+# Longs in the bit map of a shingle set.
+MAP_LONGS = 32
 
 
 def _hashes(line: Column, start: str) -> Column:
@@ -57,20 +66,63 @@ def _band_keys(values: list[str]) -> Column:
     return F.array_compact(F.array(alone, *pairs))
 
 
-def _confirmed(pairs: DataFrame, first: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) of line numbers whose shingle sets are similar enough."""
+def _line_sets(pairs: DataFrame, first: DataFrame, lines: DataFrame) -> DataFrame:
+    """Row number u and shingle set s of every line in ``pairs``."""
     wanted = pairs.select("u").union(pairs.select("v")).distinct()
     # Stored, so that its true size decides whether the texts have to be shuffled to it.
     wanted = materialize(first.join(wanted, first["row"] == wanted["u"]).select("u", "doc_id", "line_no", "h1"), "compared_lines")
-    sets = materialize(
-        lines.join(wanted, ["doc_id", "line_no", "h1"]).select("u", shingle_set(F.col("line")).alias("s")),
-        "line_sets",
-    )
+    found = lines.join(wanted, ["doc_id", "line_no", "h1"]).select("u", shingle_set(F.col("line")).alias("s"))
+    return materialize(found, "line_sets")
+
+
+def _bit_maps(sets: DataFrame) -> DataFrame:
+    """Size n and bits m0, m1, ... of every set; two sets differ in at least as many hashes as their maps do in bits."""
+    hashes = sets.select(F.col("u").alias("row"), F.explode("s").alias("h"))
+    hashes = hashes.select("row", F.expr(f"h & {MAP_LONGS - 1}").alias("k"), F.expr("shiftleft(1L, cast((h >> 8) & 63 as int))").alias("bit"))
+    bits = [F.bit_or(F.when(F.col("k") == k, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(f"m{k}") for k in range(MAP_LONGS)]
+    return hashes.groupBy("row").agg(F.count(F.lit(1)).alias("n"), *bits)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) of line numbers whose shingle sets are similar enough."""
     both = pairs.join(sets, "u").join(sets.select(F.col("u").alias("v"), F.col("s").alias("t")), "v")
     common = F.size(F.array_intersect("s", "t"))
     return both.filter(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("u", "v")
 
 
+def _pairs_in_buckets(members: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) in a bucket that lie in different components and may be similar enough.
+
+    ``members`` has band and row.  A bucket is cut into blocks of bounded size
+    that meet in different tasks, and the join itself drops the pairs whose bit
+    maps rule them out.
+    """
+    members = members.join(placed, members["row"] == placed["node"], "left").select(
+        "band", "row", F.coalesce("component", "row").alias("component")
+    )
+    mixed = members.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks")
+    )
+    members = materialize(members.join(mixed.filter("low != high"), "band").drop("low", "high"), "mixed_buckets")
+    maps = sets.join(members.select(F.col("row").alias("u")).distinct(), "u")
+    maps = materialize(_bit_maps(maps), "bit_maps")
+    own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = members.join(maps, "row")
+    x = dealt.withColumn("i", own).withColumn("j", every).alias("x")
+    y = dealt.withColumn("j", own).withColumn("i", every).alias("y")
+    other_bits = reduce(add, [F.bit_count(F.col(f"x.m{k}").bitwiseXOR(F.col(f"y.m{k}"))) for k in range(MAP_LONGS)])
+    return (
+        x.join(y, ["band", "i", "j"])
+        .filter("x.row > y.row and x.component != y.component")
+        .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        # Similar sets differ in so many hashes at most.
+        .filter((100 + percent) * other_bits <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+        .select(F.col("x.row").alias("u"), F.col("y.row").alias("v"))
+        .distinct()
+    )
+
+
 def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     """The component of every line of ``docs``, and whether the line is kept.
 
@@ -79,9 +131,8 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     their shingle sets; equal lines always are.  Lines without a letter or digit
     are kept and linked with nothing; a null text has no lines.
 
-    Members of a bucket are compared with several random members of it, others
-    in every band, rather than with each other, so work grows with the number of
-    lines also where thousands of lines are alike.
+    Where thousands of lines are alike, comparing them with a few random members
+    of their bucket joins them, so only lines that are not pay for more.
 
     Returns doc_id, line_no, first_doc_id, first_line_no (the first line of the
     component) and kept.
@@ -102,20 +153,21 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     # Most buckets hold one line; they go before leaders are chosen, whose rows are much wider.
     shared = every.groupBy("band").count().filter("count > 1").select("band")
     banded = materialize(every.join(shared, "band"), "line_bands")
-    turns = [F.col("band").bitwiseXOR(F.lit(turn)) for turn in LEADER_TURNS]
-    leaders = (
-        banded.groupBy("band")
-        .agg(*[F.min(F.col("row").bitwiseXOR(t)).alias(f"l{i}") for i, t in enumerate(turns)])
-        .select("band", F.array_distinct(F.array(*[F.col(f"l{i}").bitwiseXOR(t) for i, t in enumerate(turns)])).alias("leaders"))
-    )
+    chosen = [F.min_by("row", F.xxhash64("row", "band", F.lit(i))) for i in range(LEADERS)]
+    leaders = banded.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
+    led = materialize(banded.join(leaders, "band"), "led_lines")
     pairs = (
-        banded.join(leaders, "band")
-        .select("row", F.explode("leaders").alias("leader"))
+        led.select("row", F.explode("leaders").alias("leader"))
         .filter("row != leader")
         .select(F.greatest("row", "leader").alias("u"), F.least("row", "leader").alias("v"))
         .distinct()
     )
-    alike = connected_components(_confirmed(materialize(pairs, "line_pairs"), first, lines, percent))
+    pairs = materialize(pairs, "line_pairs")
+    sets = _line_sets(pairs, first, lines)
+    links = materialize(_confirmed(pairs, sets, percent), "leader_links")
+    others = led.filter(~F.array_contains("leaders", F.col("row"))).select("band", "row")
+    more = materialize(_pairs_in_buckets(others, connected_components(links), sets, percent), "bucket_pairs")
+    alike = connected_components(links.union(_confirmed(more, sets, percent)))
 
     # Different lines that have company, with the first place of any line of their component.
     heads = alike.select(F.col("component").alias("node"), "component").distinct()
