@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.contamination import find_contamination
 from strata.llm.credentials import find_credentials
+from strata.llm.importance_resampling import importance_resample
 from strata.llm.line_duplicates import duplicate_lines
 from strata.llm.main_text import extract_main_text
 from strata.llm.near_duplicates import near_duplicates
@@ -21,8 +22,10 @@ from strata.llm.packing import pack
 from strata.llm.quality_model import score_quality
 from strata.llm.quality_rules import judge_quality
 from strata.llm.resharding import reshard
+from strata.llm.vector_codes import codebook_digest, compress_vectors
 from strata.llm.web_archive import read_archives, write_archives
-from strata.operators.storage import scratch_path
+from strata.operators.joins import broadcast_if_small
+from strata.operators.storage import materialize, scratch_path
 from strata.sources.raw import read_raw
 
 TOKENIZER = "word_bpe_49k.json"
@@ -120,3 +123,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "old_shard",
     )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, with its squared error and that of all embeddings of its label."""
+    coded, books = compress_vectors(read_raw(spark, folder, "embeddings"))
+    coded = materialize(coded, "vector_codes")
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(per_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its place in a tenth of the corpus drawn to resemble the benchmark."""
+    return importance_resample(read_raw(spark, folder, "documents"), read_raw(spark, folder, "benchmark"))
