@@ -78,15 +78,16 @@ def _runs(print_: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Likeness of two fingerprinted texts, from 0 to 1.
 
-    1 for equal texts; otherwise the runs found in both, as a share of those found
-    in either, each different run counted once.  An empty text has likeness 0 to
-    all others.
+    1 for equal texts only; otherwise the runs found in both, as a share of those
+    found in either.  Repeats of a run count once, but texts that differ only in
+    these or in their order count as differing in one run.  An empty text has
+    likeness 0 to all others.
     """
     shared = _with(
         F.struct(_runs(a).alias("a"), _runs(b).alias("b")),
         lambda runs: _with(
             F.size(F.array_intersect(runs["a"], runs["b"])),
-            lambda common: common / F.greatest(F.size(runs["a"]) + F.size(runs["b"]) - common, F.lit(1)),
+            lambda common: common / F.greatest(F.size(runs["a"]) + F.size(runs["b"]) - common, common + 1),
         ),
     )
     return F.when(_root(a) == _root(b), F.lit(1.0)).otherwise(shared)

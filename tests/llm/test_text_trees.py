@@ -45,10 +45,10 @@ def test_fingerprints_equal_a_plain_tree(spark):
 
 def test_likeness_and_places_of_edits(spark):
     edited = TEXT.replace("It turns!", "It bends!").replace("Steep", "Sheer")
-    pairs = [(TEXT, TEXT), (TEXT, edited), (TEXT, "Nothing of that."), ("", None), ("", "one"), (edited, TEXT)]
+    pairs = [(TEXT, TEXT), (TEXT, edited), (TEXT, "Nothing of that."), ("", None), ("", "one"), (edited, TEXT), ("So. Be it. ", "Be it. So. So. ")]
     rows = _rows(spark, pairs).select(text_trees.fingerprint(F.col("a")).alias("a"), text_trees.fingerprint(F.col("b")).alias("b"))
     got = rows.select(text_trees.likeness(F.col("a"), F.col("b")).alias("like"), text_trees.edited_paragraphs(F.col("a"), F.col("b")).alias("at")).collect()
-    assert [r.like for r in got][::2] == [1, 0, 0] and got[3].like == 1
+    assert [r.like for r in got][::2] == [1, 0, 0, 2 / 3] and got[3].like == 1
     # Of twelve runs on either side, ten are shared.
     assert got[1].like == got[5].like == 10 / 14
     assert [tuple(p) for p in got[1].at] == [(0, 1), (2, 1)]
