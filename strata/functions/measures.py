@@ -32,6 +32,6 @@ def impute_total(total: Column, a: Column, b: Column) -> Column:
 
 
 def impute_factor(factor: Column, total: Column, other: Column) -> Column:
-    """A missing factor is ``total / other`` when ``other`` is non-zero and divides exactly."""
+    """A missing factor is ``total / other`` when ``other`` is non-zero and divides exactly, as a bigint."""
     divides = (other != 0) & (F.try_mod(total, other) == 0)
-    return F.coalesce(factor, F.when(divides, (total / other).cast("int")))
+    return F.coalesce(factor, F.when(divides, (total / other).cast("bigint")))

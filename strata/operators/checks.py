@@ -29,10 +29,13 @@ def _shape(df: DataFrame, test: str, column: str, value, n) -> DataFrame:
     )
 
 
-def not_null(df: DataFrame, column: str) -> DataFrame:
-    """One row (value NULL, n = NULL count) when the column holds NULLs."""
-    counted = df.agg(F.count_if(F.col(column).isNull()).alias("__n")).filter(F.col("__n") > 0)
-    return _shape(counted, "not_null", column, F.lit(None), F.col("__n"))
+def not_null(df: DataFrame, *columns: str) -> DataFrame:
+    """One row (value NULL, n = NULL count) per column that holds NULLs, all counted in one pass."""
+    counted = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    rows = counted.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("n")) for c in columns])).alias("r"))
+    return rows.filter(F.col("r.n") > 0).select(
+        F.lit("not_null").alias("test"), "r.column", F.lit(None).cast("string").alias("value"), F.col("r.n").cast("bigint").alias("n")
+    )
 
 
 def unique(df: DataFrame, column: str) -> DataFrame:

@@ -3,83 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import is_small
-from strata.operators.storage import materialize
 
-# Keys with at most this many versions are ordered by one window task each.
-MAX_ROWS_PER_KEY_TASK = 5_000_000
 
+def _null_last(columns: Sequence[str]) -> Column:
+    """A struct that sorts like the columns do, with NULLs last."""
+    return F.struct(*[f for i, c in enumerate(columns) for f in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
 
-def _ordering(start: str, tiebreak: Sequence[str]) -> list[Column]:
-    return [F.col(start).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
 
-
-def next_start_by_window(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str]) -> DataFrame:
+def with_next_start(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str]) -> DataFrame:
     """Add ``__next`` (the following version's start) and ``__size`` (versions of the key).
 
-    Both windows share one partitioning, so Spark plans a single exchange.
-    """
-    ordered = Window.partitionBy(*keys).orderBy(*_ordering(start, tiebreak))
-    whole = Window.partitionBy(*keys)
-    return df.withColumn("__next", F.lead(F.col(start)).over(ordered)).withColumn(
-        "__size", F.count(F.lit(1)).over(whole)
-    )
-
-
-def next_start_by_ranges(
-    df: DataFrame, keys: Sequence[str], start: str, tiebreak: Sequence[str], partitions: int
-) -> DataFrame:
-    """Same columns as :func:`next_start_by_window`, without one task per key.
-
-    Rows are range-partitioned on (key, start, tiebreak), so a key with very
-    many versions spans several partitions.  ``lead`` runs within each
-    (partition, key) group; the last row of a group takes the first start of
-    the same key's group in the next partition that holds it, found in a
-    table of one row per (partition, key).  Group sizes come from a
-    partially aggregated count.  The ``tiebreak`` must make the order total.
+    Versions are first reduced to the different starts of each key, a partial
+    aggregate, so the windows hold at most one row per key and day however many
+    versions a key has.  Within one start every version but the last is followed
+    by another of the same start.  ``tiebreak`` must make the order total.
     """
-    ordering = [F.col(k).asc_nulls_last() for k in keys] + _ordering(start, tiebreak)
-    staged = materialize(
-        df.repartitionByRange(partitions, *ordering).withColumn("__part", F.spark_partition_id()),
-        "ranged_versions",
-    )
-    in_part = Window.partitionBy("__part", *keys).orderBy(*_ordering(start, tiebreak))
-    local = staged.withColumn("__next", F.lead(F.col(start)).over(in_part)).withColumn(
-        "__last", F.lead(F.lit(1)).over(in_part).isNull()
+    starts = df.groupBy(*keys, start).agg(F.max(_null_last(tiebreak)).alias("__last"), F.count(F.lit(1)).alias("__n"))
+    key = Window.partitionBy(*keys)
+    starts = starts.select(
+        *[F.col(c).alias(f"__of_{c}") for c in [*keys, start]],
+        "__last",
+        F.lead(start).over(key.orderBy(F.col(start).asc_nulls_last())).alias("__following"),
+        F.sum("__n").over(key).alias("__size"),
     )
-    sort_key = F.struct(*[c for c in _null_last_fields(start, tiebreak)])
-    firsts = staged.groupBy("__part", *keys).agg(F.min_by(F.col(start), sort_key).alias("__first"))
-    following = firsts.withColumn(
-        "__carry", F.lead("__first").over(Window.partitionBy(*keys).orderBy("__part"))
-    ).select("__part", *keys, "__carry")
-    cond = [local["__part"] == following["__part"]] + [local[k].eqNullSafe(following[k]) for k in keys]
-    patched = local.join(following, cond, "left").select(
-        *[local[c] for c in staged.columns if c != "__part"],
-        F.when(local["__last"], following["__carry"]).otherwise(local["__next"]).alias("__next"),
-    )
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-    size_cond = [patched[k].eqNullSafe(sizes[k]) for k in keys]
-    return patched.join(sizes, size_cond, "left").select(
-        *[patched[c] for c in patched.columns], sizes["__size"]
-    )
-
-
-def _null_last_fields(start: str, tiebreak: Sequence[str]) -> list[Column]:
-    fields = []
-    for c in [start, *tiebreak]:
-        fields.append(F.col(c).isNull())
-        fields.append(F.col(c))
-    return fields
-
-
-def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the most frequent key (a partially aggregated count)."""
-    top = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
-    return int(top or 0)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in [*keys, start]])
+    following = F.when(_null_last(tiebreak) == F.col("__last"), F.col("__following")).otherwise(F.col(start))
+    return df.join(starts, same).select(*df.columns, following.alias("__next"), "__size")
 
 
 def repair_validity(
@@ -88,9 +43,6 @@ def repair_validity(
     start: str,
     end: str,
     tiebreak: Sequence[str],
-    *,
-    max_rows_per_key_task: int | None = MAX_ROWS_PER_KEY_TASK,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Rebuild ``[start, end]`` ranges of the versions of each key.
 
@@ -101,24 +53,8 @@ def repair_validity(
     2. the key has one version and end < start: start and end swap;
     3. end < start on the last of several versions: end becomes NULL;
     4. otherwise both stay.
-
-    When the largest key holds more than ``max_rows_per_key_task`` rows the
-    following start is found with range partitions
-    (:func:`next_start_by_ranges`) instead of one window task per key.
-    Pass ``None`` to always use the window.
     """
-    use_ranges = (
-        max_rows_per_key_task is not None
-        # No key can be larger than the whole input; a bounded count settles
-        # most inputs without grouping them.
-        and not is_small(df, max_rows_per_key_task)
-        and largest_key(df, keys) > max_rows_per_key_task
-    )
-    if use_ranges:
-        parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tmp = next_start_by_ranges(df, keys, start, tiebreak, parts)
-    else:
-        tmp = next_start_by_window(df, keys, start, tiebreak)
+    tmp = with_next_start(df, keys, start, tiebreak)
     s, e, n, sz = F.col(start), F.col(end), F.col("__next"), F.col("__size")
     inverted = e < s
     lone_inverted = n.isNull() & (sz == 1) & inverted

@@ -135,77 +135,27 @@ def with_surrogate_key(
     return numbered.select(name, *[F.col(c) for c in df.columns])
 
 
-def _sql_literal(value, dt: T.DataType) -> str:
-    if value is None:
-        return f"CAST(NULL AS {dt.simpleString()})"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(dt, T.StringType):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
-    if isinstance(dt, T.DateType):
-        return f"DATE '{value.isoformat()}'"
-    return f"CAST({value!r} AS {dt.simpleString()})"
-
-
-def _sql_struct(cols: Sequence[str], values: Sequence | None, types: Sequence[T.DataType]) -> str:
-    fields = []
-    for i, c in enumerate(cols):
-        if values is None:
-            fields.append(f"'n{i}', `{c}` IS NULL, 'v{i}', `{c}`")
-        else:
-            fields.append(
-                f"'n{i}', {_sql_literal(values[2 * i], T.BooleanType())}, "
-                f"'v{i}', {_sql_literal(values[2 * i + 1], types[i])}"
-            )
-    return "named_struct(" + ", ".join(fields) + ")"
-
-
-def _bucket_sql(key: str, splits: list[str], lo: int, hi: int) -> str:
-    if lo >= hi:
-        return str(lo)
-    mid = (lo + hi) // 2
-    return (
-        f"CASE WHEN {key} < {splits[mid]} THEN {_bucket_sql(key, splits, lo, mid)} "
-        f"ELSE {_bucket_sql(key, splits, mid + 1, hi)} END"
-    )
-
-
 def surrogate_key_sql(
-    source_sql: str,
-    columns: Sequence[str],
-    types: Sequence[T.DataType],
-    order: Sequence[str],
-    bounds: list[tuple],
-    name: str = "surrogate_key",
+    source_sql: str, columns: Sequence[str], order: Sequence[str], bucket: str, name: str = "surrogate_key"
 ) -> str:
     """Spark SQL text numbering the rows of ``source_sql`` like :func:`with_surrogate_key`.
 
-    ``bounds`` are frozen into the text as literals, so a view defined by it
-    keeps giving gap-free keys when the underlying tables change; only the
-    balance between buckets drifts until the view is published again.
+    ``bucket`` is a SQL expression of the first ordering column that never
+    falls where the column rises, and is NULL for NULL only: a range of an
+    integer, or the first characters of a text.  Each bucket is numbered by its
+    own task, so a view defined by this text spreads over more tasks as its
+    tables grow.
     """
-    by_name = dict(zip(columns, types))
-    order_types = [by_name[c] for c in order]
-    key = _sql_struct(order, None, order_types)
-    splits = [_sql_struct(order, b, order_types) for b in bounds]
     order_by = ", ".join(f"`{c}` ASC NULLS LAST" for c in order)
-    if not splits:
-        plain_cols = ", ".join(f"`{c}`" for c in columns)
-        return f"""
-SELECT CAST(row_number() OVER (ORDER BY {order_by}) AS BIGINT) AS `{name}`, {plain_cols}
-FROM ({source_sql}) __rows
-"""
-    bucket = _bucket_sql(key, splits, 0, len(splits))
     select_cols = ", ".join(f"b.`{c}`" for c in columns)
     return f"""
 WITH __rows AS ({source_sql}),
 __bucketed AS (SELECT *, {bucket} AS __bucket FROM __rows),
 __offsets AS (
   SELECT __bucket,
-         coalesce(sum(__size) OVER (ORDER BY __bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS __offset
+         coalesce(sum(__size) OVER (ORDER BY __bucket ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS __offset
   FROM (SELECT __bucket, count(*) AS __size FROM __bucketed GROUP BY __bucket))
-SELECT /*+ BROADCAST(o) */ CAST(o.__offset + row_number() OVER (PARTITION BY b.__bucket ORDER BY {order_by}) AS BIGINT) AS `{name}`,
+SELECT CAST(o.__offset + row_number() OVER (PARTITION BY b.__bucket ORDER BY {order_by}) AS BIGINT) AS `{name}`,
        {select_cols}
-FROM __bucketed b JOIN __offsets o ON b.__bucket = o.__bucket
+FROM __bucketed b JOIN __offsets o ON b.__bucket <=> o.__bucket
 """

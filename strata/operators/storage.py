@@ -35,4 +35,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so no footer has to be read for it.
+    return spark.read.schema(df.schema).parquet(path)

@@ -24,6 +24,7 @@ from strata.operators.checks import (
     unique,
 )
 from strata.operators.profile import any_negative
+from strata.operators.storage import materialize
 from strata.plans.warehouse import Gold
 
 Layers = Gold
@@ -35,6 +36,7 @@ PRODUCT_LINE_LABELS = ["Mountain", "Road", "Other sales", "Touring"]
 MAINTENANCE_LABELS = ["Yes", "No"]
 # Country spellings (upper case) that must not survive cleaning.
 FORBIDDEN_COUNTRIES = ["UNITED STATES OF AMERICA", "USA", "US", "DEUTSCHLAND", "DE"]
+CUSTOMER_KEYS = ["surrogate_key", "crm_key_1", "crm_key_2", "erp_key_1", "erp_key_2"]
 # A category code: two capitals, underscore, two capitals, nothing after.
 CATEGORY_ID_PATTERN = r"^[A-Z]{2}_[A-Z]{2}\z"
 # Largest share of product versions allowed to lack a category.
@@ -98,9 +100,7 @@ def check_maintenance_values(g: Layers) -> DataFrame:
 def check_dim_customer_keys(g: Layers) -> DataFrame:
     """Surrogate and source keys of dim_customer present; surrogate and CRM key unique."""
     dc = g.dim_customer
-    tests = [not_null(dc, c) for c in ["surrogate_key", "crm_key_1", "crm_key_2", "erp_key_1", "erp_key_2"]]
-    tests += [unique(dc, "surrogate_key"), unique(dc, "crm_key_2")]
-    return run_suite(tests)
+    return run_suite([not_null(dc, *CUSTOMER_KEYS), unique(dc, "surrogate_key"), unique(dc, "crm_key_2")])
 
 
 def check_dim_product_keys(g: Layers) -> DataFrame:
@@ -111,8 +111,7 @@ def check_dim_product_keys(g: Layers) -> DataFrame:
 
 def check_fact_keys(g: Layers) -> DataFrame:
     """Every fact line carries a customer key and a product key."""
-    f = g.fact_sales
-    return run_suite([not_null(f, "customer_key"), not_null(f, "product_key")])
+    return not_null(g.fact_sales, "customer_key", "product_key")
 
 
 def check_single_open_version(g: Layers) -> DataFrame:
@@ -210,7 +209,17 @@ CHECKS: dict[str, tuple[str, str, Callable[[Layers], DataFrame]]] = {
 
 
 def data_test_report(g: Layers) -> DataFrame:
-    """One verdict per check: check, relation, severity, failures, status."""
+    """One verdict per check: check, relation, severity, failures, status.
+
+    The keys of both dimensions are stored first, since several tests read
+    them; the fact is read once.
+    """
+    g = Gold(
+        g.silver,
+        dim_customer=materialize(g.dim_customer.select(*CUSTOMER_KEYS), "tested_customer_keys"),
+        dim_product=materialize(g.dim_product.select("surrogate_key"), "tested_product_keys"),
+        fact_sales=g.fact_sales,
+    )
     checks = [
         Check(name=name, relation=rel, severity=sev, build=(lambda b=build: b(g)))
         for name, (rel, sev, build) in CHECKS.items()

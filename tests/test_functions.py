@@ -123,3 +123,11 @@ def test_strict_parsing_raises_on_bad_text(spark):
     ]:
         with pytest.raises(Exception):
             one_col(spark, values, expr)
+
+
+def test_measures_beyond_32_bits_are_null(spark):
+    from strata.functions.measures import repair_measures
+
+    rows = [(-(2**31), None, 1), (-(2**31), None, 2), (None, 2**30, 2)]
+    df = spark.createDataFrame(rows, "s int, q int, p int").select(*[c.alias(n) for c, n in zip(repair_measures("s", "q", "p"), "sqp")])
+    assert [tuple(r) for r in df.collect()] == [(None, None, 1), (None, 2**30, 2), (None, 2**30, 2)]

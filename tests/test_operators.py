@@ -112,7 +112,7 @@ def test_duplicate_key_rows_keeps_repeats(spark):
 
 
 def test_surrogate_key_sql_matches_dataframe_form(spark):
-    from strata.operators.keys import bucket_bounds, surrogate_key_sql
+    from strata.operators.keys import surrogate_key_sql
 
     # Made-up rows with quotes and backslashes in text keys and NULL dates.
     rows = [
@@ -122,11 +122,9 @@ def test_surrogate_key_sql_matches_dataframe_form(spark):
     df = spark.createDataFrame(rows, "a string, d date, i int")
     df.createOrReplaceTempView("sk_rows")
     order = ["a", "d", "i"]
-    bounds = bucket_bounds(df, order, rows_per_bucket=20, samples_per_bucket=8)
-    assert len(bounds) > 3
-    sql = surrogate_key_sql("SELECT * FROM sk_rows", df.columns, [f.dataType for f in df.schema.fields], order, bounds)
+    sql = surrogate_key_sql("SELECT * FROM sk_rows", df.columns, order, "substring(a, 1, 3)")
     from_sql = spark.sql(sql)
-    from_df = with_surrogate_key(df, order, bounds=bounds)
+    from_df = with_surrogate_key(df, order, rows_per_bucket=20, samples_per_bucket=8)
     assert from_sql.columns == from_df.columns
     assert sorted(tuple(r) for r in from_sql.collect()) == sorted(tuple(r) for r in from_df.collect())
     assert sorted(r.surrogate_key for r in from_sql.collect()) == list(range(1, 201))
@@ -144,21 +142,28 @@ def test_profiles_with_empty_reference_side(spark):
     assert [r.cid_clean for r in profiling.unknown_demographic_ids(demo, no_customers).collect()] == [42]
 
 
-def test_repair_validity_range_path_matches_window(spark):
-    # Made-up versions: one hot key with many versions, tied and NULL starts.
+def test_repair_validity_equals_plain_python(spark):
+    # Made-up versions: one hot key with many versions, tied and NULL starts, and a NULL key.
     rows = []
-    pid = 0
-    for k, n in [("HOT", 400), ("B", 3), ("C", 1), ("D", 2)]:
+    for k, n in [("HOT", 400), ("B", 3), ("C", 1), ("D", 2), (None, 3)]:
         for v in range(n):
-            start = None if v % 97 == 5 else D(2000, 1, 1) + datetime.timedelta(days=(v * 3) // 2)
+            start = None if v % 97 == 5 else D(2000, 1, 1) + datetime.timedelta(days=(v * 3) // 2 % 90)
             end = None if v % 4 else D(1999, 1, 1) + datetime.timedelta(days=v)
-            rows.append((k, pid, start, end))
-            pid += 1
+            rows.append((k, len(rows), start, end))
+    expected = set()
+    for key in {r[0] for r in rows}:
+        versions = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2] is None, r[2] or D(1, 1, 1), r[1]))
+        for (_, i, start, end), following in zip(versions, [*versions[1:], None]):
+            inverted = start is not None and end is not None and end < start
+            if following and following[2]:
+                end = following[2] - datetime.timedelta(days=1)
+            elif inverted:
+                start, end = (end, start) if len(versions) == 1 else (start, None)
+            expected.add((key, i, start, end))
     df = spark.createDataFrame(rows, "k string, id int, s date, e date")
-    by_window = repair_validity(df, ["k"], "s", "e", ["id"], max_rows_per_key_task=None)
-    by_ranges = repair_validity(df, ["k"], "s", "e", ["id"], max_rows_per_key_task=10, partitions=7)
-    assert by_ranges.columns == by_window.columns
-    assert sorted(tuple(r) for r in by_ranges.collect()) == sorted(tuple(r) for r in by_window.collect())
+    got = repair_validity(df, ["k"], "s", "e", ["id"])
+    assert got.columns == df.columns and got.count() == len(rows)
+    assert {tuple(r) for r in got.collect()} == expected
 
 
 def test_numbered_dimension_splits_identical_rows(spark):
