@@ -1,15 +1,17 @@
 """Fuzzy line deduplication by MinHash, in DataFrame operations only.
 
 A line is the set of its character shingles, one from every character on.  Its
-signature is the smallest hashes of fewer shingles that still cover the line:
-those that start after white space, inside long words and, in scripts written
-without spaces, at every character.  Every pair of these hashes is a band key, so
+signature is the smallest hashes of longer and fewer shingles that still cover the
+line: those that start after white space, inside long words and, in scripts
+written without spaces, at every character.  Every pair of these hashes is a band key, so
 two similar lines meet unless they share fewer than two of them.
 
-Lines that meet are compared on their full sets: first with a few leaders of
-their bucket and, once these links are joined into components, with the other
-members that still lie in different components, in blocks.  One line of each
-component is kept: the first by document and position.
+Most signature values belong to one line only and go before any pair is made.
+Lines that meet are compared on the sets of all their shingles, which are cut from
+the texts where the pair is: first with one leader of their bucket and, once these
+links are joined into components, with the other members that still lie in
+different components, in blocks.  One line of each component is kept: the first by
+document and position.
 """
 
 from __future__ import annotations
@@ -21,35 +23,32 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.columns import let
 from strata.llm.components import connected_components
 from strata.operators.storage import materialize
 
-SHINGLE_CHARS = 12
-# Five hashes give ten bands: a pair at similarity 0.8 meets in 99.3% of cases, one at 0.9 in 99.95%.
+# Characters of a shingle when lines are compared, so that one changed word alters few of them.
+SHINGLE_CHARS = 5
+# Characters of the rarer shingles that make lines meet.
+SIGNATURE_CHARS = 12
+# Five hashes give ten bands: a pair that shares 0.8 of these shingles meets in 99.3% of cases, one at 0.9 in 99.95%.
 SIGNATURE = 5
-# Random members of a bucket that the others are compared with first.
-LEADERS = 4
 # Lines of one side, about, when two blocks of a bucket are compared.
 BLOCK_LINES = 500
 # Longs in the bit map of a shingle set.
 MAP_LONGS = 32
 
 
-def _hashes(line: Column, start: str) -> Column:
-    """Hashes of the shingles that begin where ``start`` matches, repeats included."""
-    shingle = rf"(?s){start}(?=(.{{1,{SHINGLE_CHARS}}}))"
-    return F.transform(F.regexp_extract_all(line, F.lit(shingle), F.lit(1)), lambda s: F.xxhash64(s))
-
-
 def shingle_set(line: Column) -> Column:
-    """Hashes of the shingles that begin at every character of a line."""
-    return F.array_distinct(_hashes(line, ""))
+    """The shingles that begin at every character of a line; those at its end are shorter."""
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1)))
 
 
 def line_signature(line: Column) -> Column:
     """The smallest hashes of shingles that together cover the whole line."""
-    starts = rf"(?:(?<![\x21-⿿])|(?<=[\x21-⿿]{{{SHINGLE_CHARS}}}))"
-    return F.slice(F.array_distinct(F.sort_array(_hashes(line, starts))), 1, SIGNATURE)
+    starts = rf"(?:(?<![\x21-⿿])|(?<=[\x21-⿿]{{{SIGNATURE_CHARS}}}))"
+    found = F.regexp_extract_all(line, F.lit(rf"(?s){starts}(?=(.{{1,{SIGNATURE_CHARS}}}))"), F.lit(1))
+    return F.slice(F.array_distinct(F.sort_array(F.transform(found, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -59,38 +58,45 @@ def split_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _band_keys(values: list[str]) -> Column:
-    """A key per pair of signature values; a single value is paired with itself."""
-    pairs = [F.when(F.col(b).isNotNull(), F.xxhash64(a, b)) for a, b in combinations(values, 2)]
-    alone = F.when(F.col(values[1]).isNull(), F.xxhash64(values[0], values[0]))
-    return F.array_compact(F.array(alone, *pairs))
-
+def _buckets(first: DataFrame, values: list[str]) -> DataFrame:
+    """Rows band, row and leader (the smallest row) of every band key that several lines have.
 
-def _line_sets(pairs: DataFrame, first: DataFrame, lines: DataFrame) -> DataFrame:
-    """Row number u and shingle set s of every line in ``pairs``."""
-    wanted = pairs.select("u").union(pairs.select("v")).distinct()
-    # Stored, so that its true size decides whether the texts have to be shuffled to it.
-    wanted = materialize(first.join(wanted, first["row"] == wanted["u"]).select("u", "doc_id", "line_no", "h1"), "compared_lines")
-    found = lines.join(wanted, ["doc_id", "line_no", "h1"]).select("u", shingle_set(F.col("line")).alias("s"))
-    return materialize(found, "line_sets")
-
-
-def _bit_maps(sets: DataFrame) -> DataFrame:
-    """Size n and bits m0, m1, ... of every set; two sets differ in at least as many hashes as their maps do in bits."""
-    hashes = sets.select(F.col("u").alias("row"), F.explode("s").alias("h"))
+    A key is a pair of signature values; a line with a single value pairs it with itself.
+    """
+    alone = F.when(F.col(values[1]).isNull(), F.col(values[0]))
+    every = first.select("row", F.explode(F.array_compact(F.array(*values, alone))).alias("value"))
+    shared = every.groupBy("value").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low != high").select("value")
+    # At most six values a line.
+    found = every.join(shared, "value").groupBy("row").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    pairs = [F.xxhash64(F.get("values", F.lit(i)), F.get("values", F.lit(j))) for i, j in combinations(range(SIGNATURE), 2)]
+    kept = [F.when(F.size("values") > j, key) for key, (_, j) in zip(pairs, combinations(range(SIGNATURE), 2))]
+    keys = F.array_compact(F.array(*kept))
+    banded = materialize(found.filter(F.size("values") > 1).select("row", F.explode(keys).alias("band")), "line_bands")
+    led = banded.groupBy("band").agg(F.min("row").alias("leader"), F.max("row").alias("last")).filter("leader != last")
+    return materialize(banded.join(led.drop("last"), "band"), "line_buckets")
+
+
+def _bit_maps(texts: DataFrame) -> DataFrame:
+    """Size n and bits m0, m1, ... of every line's set; two sets differ in at least as many shingles as their maps do in bits."""
+    hashes = texts.select("row", F.explode(shingle_set(F.col("line"))).alias("s")).select("row", F.xxhash64("s").alias("h"))
     hashes = hashes.select("row", F.expr(f"h & {MAP_LONGS - 1}").alias("k"), F.expr("shiftleft(1L, cast((h >> 8) & 63 as int))").alias("bit"))
     bits = [F.bit_or(F.when(F.col("k") == k, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(f"m{k}") for k in range(MAP_LONGS)]
     return hashes.groupBy("row").agg(F.count(F.lit(1)).alias("n"), *bits)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) of line numbers whose shingle sets are similar enough."""
-    both = pairs.join(sets, "u").join(sets.select(F.col("u").alias("v"), F.col("s").alias("t")), "v")
-    common = F.size(F.array_intersect("s", "t"))
-    return both.filter(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("u", "v")
+    for row, line in [("u", "a"), ("v", "b")]:
+        pairs = pairs.join(texts.select(F.col("row").alias(row), F.col("line").alias(line)), row)
 
+    def similar(sets: Column) -> Column:
+        size = F.size(sets["a"]) + F.size(sets["b"])
+        return let(F.size(F.array_intersect(sets["a"], sets["b"])), lambda common: 100 * common >= percent * (size - common))
 
-def _pairs_in_buckets(members: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    return pairs.filter(let(F.struct(shingle_set(F.col("a")).alias("a"), shingle_set(F.col("b")).alias("b")), similar)).select("u", "v")
+
+
+def _pairs_in_buckets(members: DataFrame, placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs (u, v) in a bucket that lie in different components and may be similar enough.
 
     ``members`` has band and row.  A bucket is cut into blocks of bounded size
@@ -104,7 +110,7 @@ def _pairs_in_buckets(members: DataFrame, placed: DataFrame, sets: DataFrame, pe
         F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks")
     )
     members = materialize(members.join(mixed.filter("low != high"), "band").drop("low", "high"), "mixed_buckets")
-    maps = sets.join(members.select(F.col("row").alias("u")).distinct(), "u")
+    maps = texts.join(members.select("row").distinct(), "row")
     maps = materialize(_bit_maps(maps), "bit_maps")
     own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -131,8 +137,8 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     their shingle sets; equal lines always are.  Lines without a letter or digit
     are kept and linked with nothing; a null text has no lines.
 
-    Where thousands of lines are alike, comparing them with a few random members
-    of their bucket joins them, so only lines that are not pay for more.
+    Where thousands of lines are alike, comparing them with the leader of a bucket
+    joins them, so only lines that are not pay for more.
 
     Returns doc_id, line_no, first_doc_id, first_line_no (the first line of the
     component) and kept.
@@ -149,25 +155,15 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         .select(F.monotonically_increasing_id().alias("row"), "h1", "h2", "at.*", "copies", *values),
         "first_lines",
     )
-    every = first.select("row", F.explode(_band_keys(values)).alias("band"))
-    # Most buckets hold one line; they go before leaders are chosen, whose rows are much wider.
-    shared = every.groupBy("band").count().filter("count > 1").select("band")
-    banded = materialize(every.join(shared, "band"), "line_bands")
-    chosen = [F.min_by("row", F.xxhash64("row", "band", F.lit(i))) for i in range(LEADERS)]
-    leaders = banded.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
-    led = materialize(banded.join(leaders, "band"), "led_lines")
-    pairs = (
-        led.select("row", F.explode("leaders").alias("leader"))
-        .filter("row != leader")
-        .select(F.greatest("row", "leader").alias("u"), F.least("row", "leader").alias("v"))
-        .distinct()
-    )
-    pairs = materialize(pairs, "line_pairs")
-    sets = _line_sets(pairs, first, lines)
-    links = materialize(_confirmed(pairs, sets, percent), "leader_links")
-    others = led.filter(~F.array_contains("leaders", F.col("row"))).select("band", "row")
-    more = materialize(_pairs_in_buckets(others, connected_components(links), sets, percent), "bucket_pairs")
-    alike = connected_components(links.union(_confirmed(more, sets, percent)))
+    buckets = _buckets(first, values)
+    places = materialize(first.join(buckets.select("row").distinct(), "row").select("doc_id", "line_no", "row"), "line_places")
+    # Only lines that meet others are read again.
+    texts = materialize(lines.select("doc_id", "line_no", "line").join(places, ["doc_id", "line_no"]).select("row", "line"), "met_lines")
+    pairs = buckets.filter("row != leader").select(F.col("row").alias("u"), F.col("leader").alias("v")).distinct()
+    links = materialize(_confirmed(pairs, texts, percent), "leader_links")
+    # The leader has been compared with all, but others may be alike where it is not.
+    more = materialize(_pairs_in_buckets(buckets.select("band", "row"), connected_components(links), texts, percent), "bucket_pairs")
+    alike = connected_components(links.union(_confirmed(more, texts, percent)))
 
     # Different lines that have company, with the first place of any line of their component.
     heads = alike.select(F.col("component").alias("node"), "component").distinct()
@@ -201,7 +197,12 @@ def drop_duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("line_no").alias("_removed_lines"))
     )
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed_lines", i))
+
+    def remaining(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed_lines")
+        return F.transform(places, lambda i: F.get(lines, i))
+
+    left = let(F.split("text", "\n"), remaining)
     cut = docs.join(removed, "doc_id", "left").withColumn("_left_lines", F.when(F.col("_removed_lines").isNotNull(), left))
     cut = cut.filter(F.col("_left_lines").isNull() | F.exists("_left_lines", lambda s: F.trim(s) != ""))
     changed = {"text": F.coalesce(F.array_join("_left_lines", "\n"), "text")}

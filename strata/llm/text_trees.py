@@ -12,11 +12,11 @@ their paragraphs, separated by ``.``; and in these 8 hex digits per run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strata.llm.columns import let
+
 ROOT_DIGITS = 64
 RUN_DIGITS = 8
 # A section begins after an empty line and at a Markdown heading.
@@ -28,11 +28,6 @@ PARAGRAPH_START = r"(?<=\n)(?!\n|\z)"
 RUN = r"(?s).{1,80}?(?:[.!?]\s+|[。！？])|.{1,80}"
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _node(children: Column) -> Column:
     return F.sha2(F.array_join(children, ""), 256)
 
@@ -40,7 +35,7 @@ def _node(children: Column) -> Column:
 def _paragraph(text: Column) -> Column:
     """Hash of a paragraph and the first digits of its runs' hashes."""
     runs = F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), lambda run: F.sha2(run, 256))
-    return _with(
+    return let(
         runs,
         lambda hashes: F.struct(
             _node(hashes).alias("hash"),
@@ -51,7 +46,7 @@ def _paragraph(text: Column) -> Column:
 
 def _parent(parts: Column, separator: str) -> Column:
     """The node above ``parts`` and their runs, separated."""
-    return _with(parts, lambda p: F.struct(_node(p["hash"]).alias("hash"), F.array_join(p["runs"], separator).alias("runs")))
+    return let(parts, lambda p: F.struct(_node(p["hash"]).alias("hash"), F.array_join(p["runs"], separator).alias("runs")))
 
 
 def fingerprint(text: Column) -> Column:
@@ -60,7 +55,7 @@ def fingerprint(text: Column) -> Column:
         F.split(F.coalesce(text, F.lit("")), SECTION_START),
         lambda section: _parent(F.transform(F.split(section, PARAGRAPH_START), _paragraph), "."),
     )
-    return _with(_parent(sections, "/"), lambda root: F.concat(root["hash"], F.lit("/"), root["runs"]))
+    return let(_parent(sections, "/"), lambda root: F.concat(root["hash"], F.lit("/"), root["runs"]))
 
 
 def _root(print_: Column) -> Column:
@@ -83,9 +78,9 @@ def likeness(a: Column, b: Column) -> Column:
     these or in their order count as differing in one run.  An empty text has
     likeness 0 to all others.
     """
-    shared = _with(
+    shared = let(
         F.struct(_runs(a).alias("a"), _runs(b).alias("b")),
-        lambda runs: _with(
+        lambda runs: let(
             F.size(F.array_intersect(runs["a"], runs["b"])),
             lambda common: common / F.greatest(F.size(runs["a"]) + F.size(runs["b"]) - common, common + 1),
         ),
@@ -115,4 +110,4 @@ def edited_paragraphs(old: Column, new: Column) -> Column:
         return F.flatten(F.array_compact(F.transform(_sections(new), changed)))
 
     none = F.from_json(F.lit("[]"), "array<struct<section: int, paragraph: int>>")
-    return F.when(_root(old) == _root(new), none).otherwise(_with(known, search))
+    return F.when(_root(old) == _root(new), none).otherwise(let(known, search))
