@@ -3,15 +3,15 @@
 A line is the set of its character shingles, one from every character on.  Its
 signature is the smallest hashes of longer and fewer shingles that still cover the
 line: those that start after white space, inside long words and, in scripts
-written without spaces, at every character.  Every pair of these hashes is a band key, so
-two similar lines meet unless they share fewer than two of them.
+written without spaces, at every character.  Every pair of these hashes is a band
+key, so two similar lines meet unless they share fewer than two of them.
 
 Most signature values belong to one line only and go before any pair is made.
 Lines that meet are compared on the sets of all their shingles, which are cut from
-the texts where the pair is: first with one leader of their bucket and, once these
-links are joined into components, with the other members that still lie in
-different components, in blocks.  One line of each component is kept: the first by
-document and position.
+the texts where the pair is: first with a few random leaders of their bucket and,
+once these links are joined into components, with the other members that still lie
+in different components, in blocks.  One line of each component is kept: the first
+by document and position.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SHINGLE_CHARS = 5
 SIGNATURE_CHARS = 12
 # Five hashes give ten bands: a pair that shares 0.8 of these shingles meets in 99.3% of cases, one at 0.9 in 99.95%.
 SIGNATURE = 5
+# Random members of a bucket that the others are compared with first.
+LEADERS = 3
 # Lines of one side, about, when two blocks of a bucket are compared.
 BLOCK_LINES = 500
 # Longs in the bit map of a shingle set.
@@ -40,14 +42,17 @@ MAP_LONGS = 32
 
 
 def shingle_set(line: Column) -> Column:
-    """The shingles that begin at every character of a line; those at its end are shorter."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1)))
+    """Hashes of the shingles that begin at every character of a line; those at its end are shorter."""
+    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))"), F.lit(1))
+    # Sets of numbers take a third of the time that sets of texts take.
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
 def line_signature(line: Column) -> Column:
     """The smallest hashes of shingles that together cover the whole line."""
-    starts = rf"(?:(?<![\x21-⿿])|(?<=[\x21-⿿]{{{SIGNATURE_CHARS}}}))"
-    found = F.regexp_extract_all(line, F.lit(rf"(?s){starts}(?=(.{{1,{SIGNATURE_CHARS}}}))"), F.lit(1))
+    # The search goes on behind the word, or one character further in a longer one and where scripts have no spaces.
+    further = rf"(?:(?<![\x21-⿿])[\x21-⿿]{{1,{SIGNATURE_CHARS}}}+|.)[\x00-\x20]*+"
+    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{SIGNATURE_CHARS}}})){further}"), F.lit(1))
     return F.slice(F.array_distinct(F.sort_array(F.transform(found, lambda s: F.xxhash64(s)))), 1, SIGNATURE)
 
 
@@ -59,7 +64,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(first: DataFrame, values: list[str]) -> DataFrame:
-    """Rows band, row and leader (the smallest row) of every band key that several lines have.
+    """Rows band and row of every band key that several lines have.
 
     A key is a pair of signature values; a line with a single value pairs it with itself.
     """
@@ -72,13 +77,36 @@ def _buckets(first: DataFrame, values: list[str]) -> DataFrame:
     kept = [F.when(F.size("values") > j, key) for key, (_, j) in zip(pairs, combinations(range(SIGNATURE), 2))]
     keys = F.array_compact(F.array(*kept))
     banded = materialize(found.filter(F.size("values") > 1).select("row", F.explode(keys).alias("band")), "line_bands")
-    led = banded.groupBy("band").agg(F.min("row").alias("leader"), F.max("row").alias("last")).filter("leader != last")
-    return materialize(banded.join(led.drop("last"), "band"), "line_buckets")
+    met = banded.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low != high")
+    return materialize(banded.join(met.select("band"), "band"), "line_buckets")
+
+
+def _mixed_buckets(buckets: DataFrame, placed: DataFrame | None) -> DataFrame:
+    """Rows band, row and component of the buckets whose members lie in several components, with their number of blocks."""
+    if placed is None:
+        members = buckets.withColumn("component", F.col("row"))
+    else:
+        members = buckets.join(placed, buckets["row"] == placed["node"], "left")
+        members = members.select("band", "row", F.coalesce("component", "row").alias("component"))
+    mixed = members.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks")
+    )
+    return materialize(members.join(mixed.filter("low != high").drop("low", "high"), "band"), "mixed_buckets")
+
+
+def _pairs_with_leaders(mixed: DataFrame) -> DataFrame:
+    """Pairs (u, v) of the members of a bucket with its leaders in other components; the same lines tend to lead all their buckets."""
+    member = F.struct("row", "component")
+    chosen = [F.min_by(member, F.xxhash64("row", F.lit(i))) for i in range(LEADERS)]
+    leaders = mixed.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("leaders"))
+    led = mixed.join(leaders, "band").select("row", "component", F.explode("leaders").alias("leader"))
+    led = led.filter(F.col("component") != F.col("leader.component"))
+    return led.select(F.greatest("row", "leader.row").alias("u"), F.least("row", "leader.row").alias("v")).distinct()
 
 
 def _bit_maps(texts: DataFrame) -> DataFrame:
     """Size n and bits m0, m1, ... of every line's set; two sets differ in at least as many shingles as their maps do in bits."""
-    hashes = texts.select("row", F.explode(shingle_set(F.col("line"))).alias("s")).select("row", F.xxhash64("s").alias("h"))
+    hashes = texts.select("row", F.explode(shingle_set(F.col("line"))).alias("h"))
     hashes = hashes.select("row", F.expr(f"h & {MAP_LONGS - 1}").alias("k"), F.expr("shiftleft(1L, cast((h >> 8) & 63 as int))").alias("bit"))
     bits = [F.bit_or(F.when(F.col("k") == k, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(f"m{k}") for k in range(MAP_LONGS)]
     return hashes.groupBy("row").agg(F.count(F.lit(1)).alias("n"), *bits)
@@ -96,20 +124,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(let(F.struct(shingle_set(F.col("a")).alias("a"), shingle_set(F.col("b")).alias("b")), similar)).select("u", "v")
 
 
-def _pairs_in_buckets(members: DataFrame, placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u, v) in a bucket that lie in different components and may be similar enough.
+def _pairs_in_buckets(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) in mixed buckets that lie in different components and may be similar enough.
 
-    ``members`` has band and row.  A bucket is cut into blocks of bounded size
-    that meet in different tasks, and the join itself drops the pairs whose bit
-    maps rule them out.
+    A bucket is cut into blocks of bounded size that meet in different tasks,
+    and the join itself drops the pairs whose bit maps rule them out.
     """
-    members = members.join(placed, members["row"] == placed["node"], "left").select(
-        "band", "row", F.coalesce("component", "row").alias("component")
-    )
-    mixed = members.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks")
-    )
-    members = materialize(members.join(mixed.filter("low != high"), "band").drop("low", "high"), "mixed_buckets")
     maps = texts.join(members.select("row").distinct(), "row")
     maps = materialize(_bit_maps(maps), "bit_maps")
     own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
@@ -137,8 +157,8 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     their shingle sets; equal lines always are.  Lines without a letter or digit
     are kept and linked with nothing; a null text has no lines.
 
-    Where thousands of lines are alike, comparing them with the leader of a bucket
-    joins them, so only lines that are not pay for more.
+    Where thousands of lines are alike, comparing them with the leaders of a
+    bucket joins them, so only lines that are not pay for more.
 
     Returns doc_id, line_no, first_doc_id, first_line_no (the first line of the
     component) and kept.
@@ -159,10 +179,10 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     places = materialize(first.join(buckets.select("row").distinct(), "row").select("doc_id", "line_no", "row"), "line_places")
     # Only lines that meet others are read again.
     texts = materialize(lines.select("doc_id", "line_no", "line").join(places, ["doc_id", "line_no"]).select("row", "line"), "met_lines")
-    pairs = buckets.filter("row != leader").select(F.col("row").alias("u"), F.col("leader").alias("v")).distinct()
+    pairs = _pairs_with_leaders(_mixed_buckets(buckets, None))
     links = materialize(_confirmed(pairs, texts, percent), "leader_links")
-    # The leader has been compared with all, but others may be alike where it is not.
-    more = materialize(_pairs_in_buckets(buckets.select("band", "row"), connected_components(links), texts, percent), "bucket_pairs")
+    # Whatever the leaders have left apart is compared in full.
+    more = materialize(_pairs_in_buckets(_mixed_buckets(buckets, connected_components(links)), texts, percent), "bucket_pairs")
     alike = connected_components(links.union(_confirmed(more, texts, percent)))
 
     # Different lines that have company, with the first place of any line of their component.
