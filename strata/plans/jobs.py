@@ -336,21 +336,21 @@ def customer_key_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Tag silver sales lines and split them into accepted and quarantine tables."""
-    from strata.operators.storage import scratch_path
+    from strata.operators.storage import lasting_path
     from strata.plans import quarantine
 
     s = silver_tables(spark, folder)
     tagged = quarantine.tag_reasons(s["crm_sales_details"], s["crm_cust_info"], s["crm_prd_info"])
-    return quarantine.write_quarantine(tagged, scratch_path(spark, "sales_quarantine"))
+    return quarantine.write_quarantine(tagged, lasting_path(spark, "sales_quarantine", folder))
 
 
 # ------------------------------------------------------ warehouse refresh
 
 
-def _warehouse_root(spark: SparkSession) -> str:
-    from strata.operators.storage import scratch_path
+def _warehouse_root(spark: SparkSession, folder: str) -> str:
+    from strata.operators.storage import lasting_path
 
-    return scratch_path(spark, "warehouse")
+    return lasting_path(spark, "warehouse", folder)
 
 
 def validate_raw_schemas(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,13 +362,13 @@ def validate_raw_schemas(spark: SparkSession, folder: str) -> DataFrame:
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     from strata.plans import refresh
 
-    return refresh.load_bronze(spark, folder, _warehouse_root(spark))
+    return refresh.load_bronze(spark, folder, _warehouse_root(spark, folder))
 
 
 def build_silver(spark: SparkSession, folder: str) -> DataFrame:
     from strata.plans import refresh
 
-    root = _warehouse_root(spark)
+    root = _warehouse_root(spark, folder)
     refresh.load_bronze(spark, folder, root)
     return refresh.build_silver(spark, root)
 
@@ -376,7 +376,7 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
 def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
     from strata.plans import refresh
 
-    root = _warehouse_root(spark)
+    root = _warehouse_root(spark, folder)
     refresh.load_bronze(spark, folder, root)
     refresh.build_silver(spark, root)
     return refresh.publish_gold(spark, root)
@@ -385,24 +385,24 @@ def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     from strata.plans import refresh
 
-    return refresh.refresh_warehouse(spark, folder, _warehouse_root(spark))
+    return refresh.refresh_warehouse(spark, folder, _warehouse_root(spark, folder))
 
 
 def export_gold_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    from strata.operators.storage import scratch_path
+    from strata.operators.storage import lasting_path
     from strata.plans import refresh
 
     fact = gold_from_silver(silver_tables(spark, folder)).fact_sales
-    return refresh.export_partitioned(fact, scratch_path(spark, "fact_sales_by_month"))
+    return refresh.export_partitioned(fact, lasting_path(spark, "fact_sales_by_month", folder))
 
 
 # -------------------------------------------------------------- streaming
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from strata.operators.storage import scratch_path
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    from strata.operators.storage import lasting_path
 
-    base = scratch_path(spark, name)
+    base = lasting_path(spark, name, folder)
     return f"{base}/table", f"{base}/checkpoint"
 
 
@@ -410,7 +410,7 @@ def stream_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream raw order lines through the silver cleaning into an appended table."""
     from strata.streaming import sales as streams
 
-    sink, ckpt = _stream_paths(spark, "stream_silver_sales")
+    sink, ckpt = _stream_paths(spark, "stream_silver_sales", folder)
     source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
     streams.run(streams.start_silver_sales(source, sink, ckpt))
     return spark.read.parquet(sink)
@@ -424,7 +424,7 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_from_silver(silver_tables(spark, folder))
     dc = materialize(g.dim_customer, "dim_customer_snapshot")
     dp = materialize(g.dim_product, "dim_product_snapshot")
-    sink, ckpt = _stream_paths(spark, "stream_fact_sales")
+    sink, ckpt = _stream_paths(spark, "stream_fact_sales", folder)
     source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
     streams.run(streams.start_fact_sales(source, dc, dp, sink, ckpt))
     return spark.read.parquet(sink)
@@ -434,7 +434,7 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Per-date revenue, units and lines maintained from streamed order lines."""
     from strata.streaming import sales as streams
 
-    sink, ckpt = _stream_paths(spark, "stream_daily_revenue")
+    sink, ckpt = _stream_paths(spark, "stream_daily_revenue", folder)
     source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
     streams.run(streams.start_daily_revenue(source, sink, ckpt))
     return streams.daily_revenue_table(spark, sink)
@@ -448,7 +448,7 @@ def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder)
     customers = materialize(s["crm_cust_info"], "silver_customers_snapshot")
     products = materialize(s["crm_prd_info"], "silver_products_snapshot")
-    sink, ckpt = _stream_paths(spark, "stream_quarantine_counts")
+    sink, ckpt = _stream_paths(spark, "stream_quarantine_counts", folder)
     source = streams.read_sales_stream(spark, streams.table_glob(folder, "crm_sales_details"))
     streams.run(streams.start_quarantine_counts(source, customers, products, sink, ckpt))
     return streams.quarantine_count_table(spark, sink)

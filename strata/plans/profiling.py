@@ -8,6 +8,8 @@ as delivered; the reference lookups compare against silver customers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,44 +169,43 @@ def gender_conflicts(silver_customers: DataFrame, silver_demographics: DataFrame
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per column of each raw table: rows, NULLs, blanks, padded, distinct values, max length.
 
-    Every statistic of a table is computed in one aggregate over one scan.
-    Distinct counts are exact: each column's values are de-duplicated by a
-    grouped aggregate (one shuffle), never collected.
+    Every table is turned into rows of (column, value), and the values are
+    grouped once.  Each statistic, the exact distinct count included, comes from
+    the groups, so a value that fills a column costs one row after the scan.
     """
-    parts = []
-    for table, df in tables.items():
-        text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for c in df.columns:
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"nulls__{c}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"distinct__{c}"))
-            if c in text_cols:
-                blank = F.trim(F.col(c), F.lit(" ")) == ""
-                aggs.append(F.count_if(blank).alias(f"blanks__{c}"))
-                padded = ~blank & (F.startswith(F.col(c), F.lit(" ")) | F.endswith(F.col(c), F.lit(" ")))
-                aggs.append(F.count_if(padded).alias(f"padded__{c}"))
-                aggs.append(F.max(F.length(F.col(c))).alias(f"maxlen__{c}"))
-        stats = df.agg(*aggs)
-        rows = []
-        for c in df.columns:
-            is_text = c in text_cols
-            rows.append(
-                F.struct(
-                    F.lit(table).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.col("__rows").cast("bigint").alias("rows"),
-                    F.col(f"nulls__{c}").cast("bigint").alias("nulls"),
-                    (F.col(f"blanks__{c}") if is_text else F.lit(None)).cast("bigint").alias("blanks"),
-                    (F.col(f"padded__{c}") if is_text else F.lit(None)).cast("bigint").alias("padded"),
-                    F.col(f"distinct__{c}").cast("bigint").alias("distinct_values"),
-                    (F.col(f"maxlen__{c}") if is_text else F.lit(None)).cast("int").alias("max_length"),
-                )
-            )
-        parts.append(stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    columns = [(t, f.name, f.dataType.simpleString() == "string") for t, df in tables.items() for f in df.schema]
+    cells = [
+        df.select([F.col(c).cast("string") for c in df.columns])
+        .unpivot([], df.columns, "column_name", "value")
+        .select(F.lit(table).alias("table_name"), "column_name", "value")
+        for table, df in tables.items()
+    ]
+    values = reduce(DataFrame.union, cells).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("value")
+    blank = F.trim(value, F.lit(" ")) == ""
+    padded = ~blank & (F.startswith(value, F.lit(" ")) | F.endswith(value, F.lit(" ")))
+    stats = values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(value.isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(blank, F.col("n"))).alias("blanks"),
+        F.sum(F.when(padded, F.col("n"))).alias("padded"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+    # An empty table has no values, but its columns are listed.
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.createDataFrame(columns, "table_name string, column_name string, is_text boolean")
+    count = lambda name: F.coalesce(name, F.lit(0).cast("bigint"))
+    return listed.join(stats, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        count("rows").alias("rows"),
+        count("nulls").alias("nulls"),
+        F.when(F.col("is_text"), count("blanks")).alias("blanks"),
+        F.when(F.col("is_text"), count("padded")).alias("padded"),
+        count("distinct_values").alias("distinct_values"),
+        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
+    )
 
 
 def customer_key_crosswalk(
