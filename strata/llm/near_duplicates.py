@@ -9,8 +9,10 @@ when the Jaccard similarity of the full shingle sets reaches the threshold.
 Documents with equal shingle sets are merged before any comparison.  In a band
 bucket every member is compared with the smallest one; once these links have
 been joined into components, documents of a bucket that still lie in different
-components are compared in blocks.  A large group of copies thus costs a few
-comparisons per member, and no link between components is lost.
+components are compared in blocks: first by bit maps that can only rule a pair
+out, then, where a document has a possible partner left, by full sets.  Pairs are
+never rows.  A large group of copies thus costs a few comparisons per member,
+documents that share a template cost a few bytes, and no link is lost.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ BANDS = 40
 BAND_VALUES = 6
 # Shingles hashed at once; bounds the memory that a very long text takes.
 BLOCK = 4096
-# Shingles of one side when two blocks of a crowd are compared in a task.
+# Shingles of one side when two blocks of a bucket are compared in a task.
 BLOCK_SHINGLES = 1_000_000
+# Least bits a shingle in the bit map of a document.
+MAP_BITS = 4
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -141,25 +145,93 @@ def _links_between(first: pd.DataFrame, second: pd.DataFrame, percent: int) -> I
             yield doc_id, ids[alike][i]
 
 
-def compare_crowds(crowded: DataFrame, sizes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between different components of each crowd.
+def bit_map(shingles: np.ndarray) -> np.ndarray:
+    """Bits at the places that the shingles name, in a power of two of 64-bit numbers.
 
-    A crowd is cut into blocks of bounded size, and every pair of blocks is
-    compared in its own task through an index of its shingles, so pairs are
-    never rows.
+    Two sets differ in at least as many shingles as their maps do in bits.
     """
-    sized = crowded.join(sizes, "doc_id")
-    blocks = sized.groupBy("crowd").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        sized.join(blocks, "crowd")
-        .withColumn("own", own)
+    bits = max(64, 1 << (MAP_BITS * len(shingles) - 1).bit_length())
+    places = np.zeros(bits, bool)
+    places[shingles & np.uint64(bits - 1)] = True
+    return np.packbits(places).view(np.uint64)
+
+
+def _bit_maps(words: int):
+    """Arrow function: documents to set size and bit map."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
+            sizes, maps = pa.array(map(len, sets), pa.int64()), pa.array([bit_map(s).tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, maps], names=["doc_id", "n_shingles", "map"])
+
+    return run
+
+
+def _by_width(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and bit maps of the rows, those with maps of one width together."""
+    widths = rows["map"].map(len).to_numpy()
+    for width in np.unique(widths):
+        places = np.flatnonzero(widths == width)
+        yield places, np.frombuffer(b"".join(rows["map"].iloc[places]), np.uint64).reshape(len(places), -1)
+
+
+def _folded(maps: np.ndarray, longs: int) -> np.ndarray:
+    """The maps as they would be with fewer bits."""
+    return np.bitwise_or.reduce(maps.reshape(len(maps), -1, longs), axis=1)
+
+
+def _with_possible_partner(first: pd.DataFrame, second: pd.DataFrame, percent: int) -> np.ndarray:
+    """Which documents of ``first`` may be similar enough to one of ``second`` in another component."""
+    found = np.zeros(len(first), bool)
+    sizes, components = first["n_shingles"].to_numpy(), first["component"].to_numpy()
+    for others, other_maps in _by_width(second):
+        other_sizes, other_components = (second[c].to_numpy()[others] for c in ("n_shingles", "component"))
+        for places, maps in _by_width(first):
+            longs = min(maps.shape[1], other_maps.shape[1])
+            short = _folded(other_maps, longs)
+            for i, own in zip(places, _folded(maps, longs), strict=True):
+                fits = 100 * np.minimum(other_sizes, sizes[i]) >= percent * np.maximum(other_sizes, sizes[i])
+                fits = np.flatnonzero(fits & (other_components != components[i]))
+                if len(fits) and not found[i]:
+                    differing = np.bitwise_count(short[fits] ^ own).sum(axis=1, dtype=np.int64)
+                    found[i] = np.any((100 + percent) * differing <= (100 - percent) * (other_sizes[fits] + sizes[i]))
+    return found
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members (band, doc_id, component, n_shingles) of buckets, dealt to pairs (i, j) of blocks of bounded size."""
+    blocks = members.groupBy("band").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    return (
+        members.join(blocks, "band")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "component", "crowd", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .join(texts, "doc_id")
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+        .drop("blocks", "other")
+    )
+
+
+def links_in_buckets(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one bucket that lie in different components.
+
+    ``members`` has band, doc_id and component.  A document is linked with one
+    document at least of every component of the bucket that holds a similar one.
+    """
+    maps = texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
+        _bit_maps(words), "doc_id bigint, n_shingles bigint, map binary"
     )
+    members = members.join(materialize(maps, "bit_maps"), "doc_id")
+
+    def narrow(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        first, second = rows[rows["own"] == key[1]], rows[rows["own"] == key[2]]
+        kept = [first[_with_possible_partner(first, second, percent)]]
+        if key[1] != key[2]:
+            kept.append(second[_with_possible_partner(second, first, percent)])
+        return pd.concat(kept)[["band", "doc_id", "component", "n_shingles"]]
+
+    columns = "band bigint, doc_id bigint, component bigint, n_shingles bigint"
+    likely = _in_blocks(members).groupBy("band", "i", "j").applyInPandas(narrow, columns).distinct()
+    likely = materialize(likely, "likely_members")
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.assign(shingles=[shingle_set(text, words) for text in rows["text"]])
@@ -167,7 +239,8 @@ def compare_crowds(crowded: DataFrame, sizes: DataFrame, texts: DataFrame, words
         found = _links_between(first, second, percent) if len(first) and len(second) else ()
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return dealt.groupBy("crowd", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+    dealt = _in_blocks(likely).join(texts, "doc_id")
+    return dealt.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -226,13 +299,8 @@ def near_duplicates(
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
     mixed = crowded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    crowded = materialize(crowded.join(mixed.filter("low != high"), "band"), "crowded")
-    near = connected_components(crowded.select(F.col("component").alias("u"), F.col("low").alias("v")))
-    crowded = crowded.select("doc_id", "component").distinct()
-    crowded = crowded.join(near, crowded["component"] == near["node"], "left").select(
-        "doc_id", crowded["component"], F.coalesce(near["component"], crowded["component"]).alias("crowd")
-    )
-    links = links.union(compare_crowds(crowded, signed.select("doc_id", "n_shingles"), source, words, percent))
+    crowded = materialize(crowded.join(mixed.filter("low != high").select("band"), "band"), "crowded")
+    links = links.union(links_in_buckets(crowded, source, words, percent))
     edges = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(copies)
     final = connected_components(edges)
     return (
