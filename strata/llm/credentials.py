@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -61,9 +62,10 @@ def linked_spans(text: str, strong: list[Span], scope: int = SCOPE) -> list[Span
     to the start of the other.
     """
     weak = [(kind, *match.span()) for kind, pattern in WEAK.items() for match in pattern.finditer(text)]
-    taken = sorted((start, end) for _, start, end in strong)
-    starts = [start for start, _ in taken]
-    weak = [s for s in weak if not any(end > s[1] for _, end in taken[max(0, bisect_left(starts, s[1]) - 3) : bisect_left(starts, s[2])])]
+    # A candidate that overlaps a strong span is part of it: the furthest end before its own end lies behind its start.
+    starts = [start for _, start, _ in strong]
+    furthest = list(accumulate((end for _, _, end in strong), max))
+    weak = [s for s in weak if not (before := bisect_left(starts, s[2])) or furthest[before - 1] <= s[1]]
     # Starts in order, and the furthest end of the parts up to each.
     places: dict[bool, tuple[list[int], list[int]]] = {True: ([], []), False: ([], [])}
     for kind, start, end in sorted([*strong, *weak], key=lambda span: span[1]):

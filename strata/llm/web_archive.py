@@ -1,7 +1,7 @@
 """Deterministic sharded WARC writer and reader.
 
-Pages are dealt to shards by ranges of page_id that depend on the table alone,
-sorted, and written as gzip members into files that roll at a compressed size.
+Pages are dealt to shards by ranges of page_id that hold equally many pages and
+depend on the table alone, sorted, and written as gzip members into files that roll at a compressed size.
 Headers and digests are made anew.  A task writes under a temporary name and
 renames finished files; the manifest, written last, is what readers go by, so a
 task that failed or ran twice leaves nothing that is read.
@@ -16,17 +16,19 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Compressed bytes after which a file is closed, pages of a shard, cells that shards are made of.
+from strata.operators.numbering import number_rows, store_ordered
+
+# Compressed bytes after which a file is closed, and pages of a shard.
 FILE_BYTES = 256_000_000
 SHARD_PAGES = 5_000
-CELLS = 65_536
 # Payloads from this size on are stored once.
 REVISIT_BYTES = 100
-MAX_READERS = 10_000
+MAX_TASKS = 10_000
 RECORD_ID = "urn:page:"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -66,22 +68,25 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         stream.read(4)
 
 
-def _shards(pages: DataFrame, shard_pages: int) -> F.Column:
-    """The shard of a page_id: neighbouring cells of the id range, joined up to ``shard_pages`` pages."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return F.lit(0)
-    width = (high - low) // CELLS + 1
-    cell = F.floor((F.col("page_id") - F.lit(low)) / width).cast("int")
-    counts = dict(pages.groupBy(cell).count().filter(F.col("count") > 0).collect())
-    shards, shard, size = [], 0, 0
-    for i in range((high - low) // width + 1):
-        count = counts.get(i, 0)
-        if size and size + count > shard_pages:
-            shard, size = shard + 1, 0
-        size += count
-        shards.append(shard)
-    return F.coalesce(F.get(F.lit(shards), cell), F.lit(0))
+def _shard_starts(pages: DataFrame, shard_pages: int) -> np.ndarray:
+    """The smallest page_id of every shard but the first: one number for ``shard_pages`` pages.
+
+    Ranks are exact, so the same table gives the same shards however it is stored.
+    """
+    ids = pages.select("page_id").filter(F.col("page_id").isNotNull())
+    ranked = number_rows(store_ordered(ids, ["page_id"], "page_ids"), "rank")
+    starts = ranked.filter((F.col("rank") % shard_pages == 0) & (F.col("rank") > 0)).select("page_id").distinct()
+    return np.sort(starts.toPandas()["page_id"].to_numpy(np.int64))
+
+
+def _shard(starts: np.ndarray) -> Column:
+    """The shard of a page_id; pages without one belong to the first."""
+
+    @F.pandas_udf("int")
+    def place(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, page_id.to_numpy(np.int64), side="right"))
+
+    return place(F.coalesce(F.col("page_id").cast("bigint"), F.lit(-(2**63)).cast("bigint")))
 
 
 def write_archives(pages: DataFrame, root: str, *, date: str = "2000-01-01T00:00:00Z", file_bytes: int = FILE_BYTES, shard_pages: int = SHARD_PAGES) -> DataFrame:
@@ -103,8 +108,12 @@ def write_archives(pages: DataFrame, root: str, *, date: str = "2000-01-01T00:00
     rows = pages.select("page_id", "url", "html", none("string").alias("digest"), none("bigint").alias("refers_to")).union(
         revisits.select("page_id", none("string"), none("string"), "digest", "refers_to")
     )
-    rows = rows.withColumn("shard", _shards(pages, shard_pages))
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "url", "html")
+    starts = _shard_starts(pages, shard_pages)
+    tasks = min(len(starts) + 1, MAX_TASKS)
+    rows = rows.withColumn("shard", _shard(starts))
+    # Neighbouring shards share a task only where there are more shards than tasks.
+    task = F.floor(F.col("shard").cast("bigint") * tasks / (len(starts) + 1)).cast("int")
+    rows = rows.repartitionById(tasks, task).sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "url", "html")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow.fs import FileSystem
@@ -184,7 +193,7 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
     schema = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
     # A task per file: their rows are few, but each stands for much data.
-    tasks = min(max(manifest.count(), 1), MAX_READERS)
+    tasks = min(max(manifest.count(), 1), MAX_TASKS)
     return manifest.select("file").repartition(tasks, "file").mapInPandas(read, schema)
 
 
