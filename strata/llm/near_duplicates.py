@@ -157,13 +157,14 @@ def bit_map(shingles: np.ndarray) -> np.ndarray:
 
 
 def _bit_maps(words: int):
-    """Arrow function: documents to set size and bit map."""
+    """Arrow function: adds set size and bit map to documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
             sizes, maps = pa.array(map(len, sets), pa.int64()), pa.array([bit_map(s).tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, maps], names=["doc_id", "n_shingles", "map"])
+            columns = [batch.column("doc_id"), batch.column("text"), sizes, maps]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "n_shingles", "map"])
 
     return run
 
@@ -217,10 +218,12 @@ def links_in_buckets(members: DataFrame, texts: DataFrame, words: int, percent:
     ``members`` has band, doc_id and component.  A document is linked with one
     document at least of every component of the bucket that holds a similar one.
     """
-    maps = texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
-        _bit_maps(words), "doc_id bigint, n_shingles bigint, map binary"
+    # All texts are searched once; both comparisons read the few that are needed.
+    needed = texts.join(members.select("doc_id").distinct(), "doc_id").select("doc_id", "text")
+    needed = materialize(
+        needed.mapInArrow(_bit_maps(words), "doc_id bigint, text string, n_shingles bigint, map binary"), "bucket_texts"
     )
-    members = members.join(materialize(maps, "bit_maps"), "doc_id")
+    members = members.join(needed.drop("text"), "doc_id")
 
     def narrow(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         first, second = rows[rows["own"] == key[1]], rows[rows["own"] == key[2]]
@@ -239,7 +242,7 @@ def links_in_buckets(members: DataFrame, texts: DataFrame, words: int, percent:
         found = _links_between(first, second, percent) if len(first) and len(second) else ()
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    dealt = _in_blocks(likely).join(texts, "doc_id")
+    dealt = _in_blocks(likely).join(needed.select("doc_id", "text"), "doc_id")
     return dealt.groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
@@ -298,8 +301,13 @@ def near_duplicates(
         .join(placed, members["doc_id"] == placed["node"], "left")
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    mixed = crowded.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    crowded = materialize(crowded.join(mixed.filter("low != high").select("band"), "band"), "crowded")
+    # Documents that share several bands often fill buckets with the same members; one of these is enough.
+    same = [F.bit_xor(F.xxhash64(F.lit(i), "doc_id")).alias(f"h{i}") for i in range(2)]
+    mixed = crowded.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"), *same
+    )
+    mixed = mixed.filter("low != high").groupBy("size", "h0", "h1").agg(F.min("band").alias("band"))
+    crowded = materialize(crowded.join(mixed.select("band"), "band"), "crowded")
     links = links.union(links_in_buckets(crowded, source, words, percent))
     edges = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(copies)
     final = connected_components(edges)
