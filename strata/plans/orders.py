@@ -32,8 +32,10 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     """
     bought = sales.select(F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product")).distinct()
     orders = bought.select(F.count_distinct("order")).scalar()
-    known = bought.filter("product is not null")
-    popularity = known.groupBy("product").count()
+    # Filtered as the join of the pairs needs it, so that both uses share one shuffle of the lines.
+    known = bought.filter("order is not null and product is not null")
+    unnumbered = bought.filter("order is null and product is not null")
+    popularity = known.unionAll(unnumbered).groupBy("product").count()
     first = known.withColumnRenamed("product", "product_a")
     second = known.withColumnRenamed("product", "product_b")
     pairs = (
