@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.shuffles import shuffle_by
+
 LINE_KEY = ["sls_ord_num", "sls_cust_id", "sls_prd_key"]
 
 
@@ -12,10 +14,12 @@ def consolidate_order_lines(sales: DataFrame) -> DataFrame:
     """One line per order, customer and product, with summed quantity and total.
 
     The price stays where all merged lines agree on it; each date is the latest
-    of the merged lines.  ``lines`` counts the lines merged.
+    of the merged lines.  ``lines`` counts the lines merged.  Few lines repeat, so
+    they are shuffled before they are grouped: grouping a whole input split first
+    would hold nearly all its lines in memory and merge almost none.
     """
     price = F.when(F.min("sls_price") == F.max("sls_price"), F.min("sls_price"))
-    return sales.groupBy(*LINE_KEY).agg(
+    return shuffle_by(sales, *LINE_KEY, rows=sales.count()).groupBy(*LINE_KEY).agg(
         *[F.max(c).alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
         *[F.sum(F.col(c).cast("bigint")).alias(c) for c in ("sls_sales", "sls_quantity")],
         price.alias("sls_price"),

@@ -1,8 +1,13 @@
-"""How often order lines are shuffled."""
+"""Order lines are shuffled once, and not grouped before, where hardly any of them share a group."""
 
 import pytest
 
-from strata.plans.orders import products_bought_together
+from strata.operators import shuffles
+from strata.plans.orders import consolidate_order_lines, products_bought_together
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
@@ -13,8 +18,21 @@ def sales(spark):
     )
 
 
+def test_lines_are_not_grouped_before_their_shuffle(spark, sales):
+    merged = consolidate_order_lines(sales)
+    assert plan(merged).rindex("Aggregate") < plan(merged).index("Exchange hashpartitioning")
+    got = {(r.sls_ord_num, r.sls_cust_id, r.sls_prd_key): (r.lines, r.sls_sales, r.sls_price) for r in merged.collect()}
+    assert len(got) == 6 and got["o1", 1, "b"] == (2, 8, 2) and got["o2", None, "b"] == (1, 4, 2)
+
+
 def test_pairs_and_popularity_share_one_shuffle_of_the_lines(spark, sales):
     pairs = products_bought_together(sales)
     assert [(r.product_a, r.product_b, r.orders_both, r.orders_b) for r in pairs.collect()] == [("a", "b", 2, 2)]
     # One more filter on the product alone would make the lines of the popularity another shuffle.
     assert "Filter isnotnull(sls_prd_key" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_large_tables_are_shuffled_over_more_tasks(spark, monkeypatch):
+    rows = spark.range(100).selectExpr("id % 50 as k")
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 5)
+    assert shuffles.shuffle_by(rows, "k", rows=100).rdd.getNumPartitions() == 20
