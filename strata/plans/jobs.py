@@ -72,7 +72,9 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_month_category(spark: SparkSession, folder: str) -> DataFrame:
     g = gold_from_silver(silver_tables(spark, folder))
-    return reports.revenue_by_month_category(g.fact_sales, g.dim_product, g.small_products())
+    # Few lines are multiplied by repeated dimension keys, and silver is counted without joins.
+    lines = g.silver["crm_sales_details"].count()
+    return reports.revenue_by_month_category(g.fact_sales, g.dim_product, g.small_products(), fact_rows=lines)
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_small
+from strata.operators.shuffles import shuffle_by
 
 
 def _lookup(df: DataFrame, small: bool | None) -> DataFrame:
@@ -32,13 +33,22 @@ def _sum0(c: str):
     return F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).cast("bigint")
 
 
-def revenue_by_month_category(fact: DataFrame, dim_product: DataFrame, small_dim: bool | None = None) -> DataFrame:
-    """Revenue, units, lines and distinct orders per order month and category."""
+def revenue_by_month_category(
+    fact: DataFrame, dim_product: DataFrame, small_dim: bool | None = None, *, fact_rows: int | None = None
+) -> DataFrame:
+    """Revenue, units, lines and distinct orders per order month and category.
+
+    An order has few lines of one category, so lines are shuffled before they are
+    grouped by order: grouping a whole input split first would hold most of it in
+    memory.  ``fact_rows`` is about the number of fact rows, counted when not given.
+    """
     prod = _lookup(dim_product.select(F.col("surrogate_key").alias("__pk"), "category_name"), small_dim)
     joined = fact.join(prod, fact["product_key"] == prod["__pk"], "left")
-    return joined.groupBy(
-        F.trunc("order_date", "month").alias("order_month"), F.col("category_name")
-    ).agg(
+    lines = joined.select(
+        F.trunc("order_date", "month").alias("order_month"), "category_name", "order_number", "revenue", "quantity_sold"
+    )
+    lines = shuffle_by(lines, "order_month", "category_name", "order_number", rows=fact.count() if fact_rows is None else fact_rows)
+    return lines.groupBy("order_month", "category_name").agg(
         _sum0("revenue").alias("revenue"),
         _sum0("quantity_sold").alias("units"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),

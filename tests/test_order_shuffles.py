@@ -4,6 +4,7 @@ import pytest
 
 from strata.operators import shuffles
 from strata.plans.orders import consolidate_order_lines, products_bought_together
+from strata.plans.reports import revenue_by_month_category
 
 
 def plan(df):
@@ -25,6 +26,14 @@ def test_lines_are_not_grouped_before_their_shuffle(spark, sales):
     assert len(got) == 6 and got["o1", 1, "b"] == (2, 8, 2) and got["o2", None, "b"] == (1, 4, 2)
 
 
+def test_revenue_lines_are_not_grouped_before_their_shuffle(spark, sales):
+    fact = sales.selectExpr("sls_ord_num order_number", "if(sls_prd_key = 'a', 1, 9) product_key", "sls_order_dt order_date", "4 revenue", "2 quantity_sold")
+    products = spark.createDataFrame([(1, "Bikes")], "surrogate_key bigint, category_name string")
+    revenue = revenue_by_month_category(fact, products, True)
+    assert plan(revenue).rindex("Aggregate") < plan(revenue).rindex("Exchange hashpartitioning")
+    assert {r.category_name: (r.revenue, r.units, r.lines, r.orders) for r in revenue.collect()} == {"Bikes": (16, 8, 4, 3), None: (12, 6, 3, 2)}
+
+
 def test_pairs_and_popularity_share_one_shuffle_of_the_lines(spark, sales):
     pairs = products_bought_together(sales)
     assert [(r.product_a, r.product_b, r.orders_both, r.orders_b) for r in pairs.collect()] == [("a", "b", 2, 2)]
