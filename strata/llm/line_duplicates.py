@@ -7,10 +7,11 @@ written without spaces, at every character.  Every pair of these hashes is a ban
 key, so two similar lines meet unless they share fewer than two of them.
 
 Most signature values belong to one line only and go before any pair is made.
-Lines that meet are compared on the sets of all their shingles, which are cut from
-the texts where the pair is: first with a few random leaders of their bucket and,
+Lines that meet are compared first with a few random leaders of their bucket and,
 once these links are joined into components, with the other members that still lie
-in different components, in blocks.  One line of each component is kept: the first
+in different components, in blocks.  Small bit maps of the sets of all their
+shingles, made once a line, rule out most pairs; the others are compared on the full
+sets, which are cut from the texts where the pair is.  One line of each component is kept: the first
 by document and position.
 """
 
@@ -38,7 +39,7 @@ LEADERS = 3
 # Lines of one side, about, when two blocks of a bucket are compared.
 BLOCK_LINES = 500
 # Longs in the bit map of a shingle set.
-MAP_LONGS = 32
+MAP_LONGS = 16
 
 
 def shingle_set(line: Column) -> Column:
@@ -77,17 +78,17 @@ def _buckets(first: DataFrame, values: list[str]) -> DataFrame:
     kept = [F.when(F.size("values") > j, key) for key, (_, j) in zip(pairs, combinations(range(SIGNATURE), 2))]
     keys = F.array_compact(F.array(*kept))
     banded = materialize(found.filter(F.size("values") > 1).select("row", F.explode(keys).alias("band")), "line_bands")
-    met = banded.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low != high")
+    # Lines that share several bands fill buckets with the same members; one of these is enough.
+    same = [F.bit_xor(F.xxhash64(F.lit(i), "row")).alias(f"h{i}") for i in range(2)]
+    met = banded.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count(F.lit(1)).alias("size"), *same)
+    met = met.filter("low != high").groupBy("size", "h0", "h1").agg(F.min("band").alias("band"))
     return materialize(banded.join(met.select("band"), "band"), "line_buckets")
 
 
-def _mixed_buckets(buckets: DataFrame, placed: DataFrame | None) -> DataFrame:
+def _mixed_buckets(buckets: DataFrame, placed: DataFrame) -> DataFrame:
     """Rows band, row and component of the buckets whose members lie in several components, with their number of blocks."""
-    if placed is None:
-        members = buckets.withColumn("component", F.col("row"))
-    else:
-        members = buckets.join(placed, buckets["row"] == placed["node"], "left")
-        members = members.select("band", "row", F.coalesce("component", "row").alias("component"))
+    members = buckets.join(placed, buckets["row"] == placed["node"], "left")
+    members = members.select("band", "row", F.coalesce("component", "row").alias("component"))
     mixed = members.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks")
     )
@@ -105,13 +106,31 @@ def _pairs_with_leaders(mixed: DataFrame) -> DataFrame:
 
 
 def _bit_maps(texts: DataFrame) -> DataFrame:
-    """Size n and bits m0, m1, ... of every line's set; two sets differ in at least as many shingles as their maps do in bits."""
+    """Size n and bits m0, m1, ... of every line's set; a bit tells whether an odd number of hashes falls on it.
+
+    Hashes that two sets share cancel out, so the sets differ in at least as many
+    hashes as their maps do in bits, and in few more however large they are.
+    """
     hashes = texts.select("row", F.explode(shingle_set(F.col("line"))).alias("h"))
     hashes = hashes.select("row", F.expr(f"h & {MAP_LONGS - 1}").alias("k"), F.expr("shiftleft(1L, cast((h >> 8) & 63 as int))").alias("bit"))
-    bits = [F.bit_or(F.when(F.col("k") == k, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(f"m{k}") for k in range(MAP_LONGS)]
+    bits = [F.bit_xor(F.when(F.col("k") == k, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(f"m{k}") for k in range(MAP_LONGS)]
     return hashes.groupBy("row").agg(F.count(F.lit(1)).alias("n"), *bits)
 
 
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether the bit maps of two sets, in the columns of ``x`` and ``y``, leave room for the similarity."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    other_bits = reduce(add, [F.bit_count(F.col(f"{x}.m{k}").bitwiseXOR(F.col(f"{y}.m{k}"))) for k in range(MAP_LONGS)])
+    # Similar sets differ in so many hashes at most.
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * other_bits <= (100 - percent) * (n + m))
+
+
+def _likely(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) of line numbers that their bit maps do not rule out."""
+    met = pairs.join(maps.alias("x"), F.col("u") == F.col("x.row")).join(maps.alias("y"), F.col("v") == F.col("y.row"))
+    return met.filter(_may_be_similar("x", "y", percent)).select("u", "v")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) of line numbers whose shingle sets are similar enough."""
     for row, line in [("u", "a"), ("v", "b")]:
@@ -124,26 +143,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(let(F.struct(shingle_set(F.col("a")).alias("a"), shingle_set(F.col("b")).alias("b")), similar)).select("u", "v")
 
 
-def _pairs_in_buckets(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _pairs_in_buckets(members: DataFrame, texts: DataFrame, percent: int, maps: DataFrame | None = None) -> DataFrame:
     """Pairs (u, v) in mixed buckets that lie in different components and may be similar enough.
 
     A bucket is cut into blocks of bounded size that meet in different tasks,
-    and the join itself drops the pairs whose bit maps rule them out.
+    and the join itself drops the pairs whose bit maps rule them out.  ``maps``
+    are those of ``texts``, made here where not given.
     """
-    maps = texts.join(members.select("row").distinct(), "row")
-    maps = materialize(_bit_maps(maps), "bit_maps")
+    maps = _bit_maps(texts) if maps is None else maps
     own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = members.join(maps, "row")
     x = dealt.withColumn("i", own).withColumn("j", every).alias("x")
     y = dealt.withColumn("j", own).withColumn("i", every).alias("y")
-    other_bits = reduce(add, [F.bit_count(F.col(f"x.m{k}").bitwiseXOR(F.col(f"y.m{k}"))) for k in range(MAP_LONGS)])
     return (
         x.join(y, ["band", "i", "j"])
         .filter("x.row > y.row and x.component != y.component")
-        .filter(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        # Similar sets differ in so many hashes at most.
-        .filter((100 + percent) * other_bits <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+        .filter(_may_be_similar("x", "y", percent))
         .select(F.col("x.row").alias("u"), F.col("y.row").alias("v"))
         .distinct()
     )
@@ -179,10 +195,11 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     places = materialize(first.join(buckets.select("row").distinct(), "row").select("doc_id", "line_no", "row"), "line_places")
     # Only lines that meet others are read again.
     texts = materialize(lines.select("doc_id", "line_no", "line").join(places, ["doc_id", "line_no"]).select("row", "line"), "met_lines")
-    pairs = _pairs_with_leaders(_mixed_buckets(buckets, None))
+    maps = materialize(_bit_maps(texts), "bit_maps")
+    pairs = materialize(_likely(_pairs_with_leaders(buckets.withColumn("component", F.col("row"))), maps, percent), "leader_pairs")
     links = materialize(_confirmed(pairs, texts, percent), "leader_links")
     # Whatever the leaders have left apart is compared in full.
-    more = materialize(_pairs_in_buckets(_mixed_buckets(buckets, connected_components(links)), texts, percent), "bucket_pairs")
+    more = materialize(_pairs_in_buckets(_mixed_buckets(buckets, connected_components(links)), texts, percent, maps), "bucket_pairs")
     alike = connected_components(links.union(_confirmed(more, texts, percent)))
 
     # Different lines that have company, with the first place of any line of their component.
