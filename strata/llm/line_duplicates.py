@@ -192,9 +192,10 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         "first_lines",
     )
     buckets = _buckets(first, values)
-    places = materialize(first.join(buckets.select("row").distinct(), "row").select("doc_id", "line_no", "row"), "line_places")
-    # Only lines that meet others are read again.
-    texts = materialize(lines.select("doc_id", "line_no", "line").join(places, ["doc_id", "line_no"]).select("row", "line"), "met_lines")
+    places = materialize(first.join(buckets.select("row").distinct(), "row").select("doc_id", "line_no", "h1", "h2", "row"), "line_places")
+    # Only lines that meet others are read again, each once even where a document comes twice.
+    texts = lines.join(places, ["doc_id", "line_no", "h1", "h2"]).select("row", "line").dropDuplicates(["row"])
+    texts = materialize(texts, "met_lines")
     maps = materialize(_bit_maps(texts), "bit_maps")
     pairs = materialize(_likely(_pairs_with_leaders(buckets.withColumn("component", F.col("row"))), maps, percent), "leader_pairs")
     links = materialize(_confirmed(pairs, texts, percent), "leader_links")
