@@ -36,6 +36,8 @@ SIGNATURE_CHARS = 12
 SIGNATURE = 5
 # Random members of a bucket that the others are compared with first.
 LEADERS = 3
+# Lines, about, of the random crowds into which a bucket is dealt before all its lines are compared.
+CROWD_LINES = 50
 # Lines of one side, about, when two blocks of a bucket are compared.
 BLOCK_LINES = 500
 # Longs in the bit map of a shingle set.
@@ -86,12 +88,11 @@ def _buckets(first: DataFrame, values: list[str]) -> DataFrame:
 
 
 def _mixed_buckets(buckets: DataFrame, placed: DataFrame) -> DataFrame:
-    """Rows band, row and component of the buckets whose members lie in several components, with their number of blocks."""
+    """Rows band, row and component of the buckets whose members lie in several components, with their numbers of crowds and blocks."""
     members = buckets.join(placed, buckets["row"] == placed["node"], "left")
     members = members.select("band", "row", F.coalesce("component", "row").alias("component"))
-    mixed = members.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("blocks")
-    )
+    parts = [F.ceil(F.count(F.lit(1)) / n).cast("int").alias(name) for name, n in [("crowds", CROWD_LINES), ("blocks", BLOCK_LINES)]]
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), *parts)
     return materialize(members.join(mixed.filter("low != high").drop("low", "high"), "band"), "mixed_buckets")
 
 
@@ -143,6 +144,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(let(F.struct(shingle_set(F.col("a")).alias("a"), shingle_set(F.col("b")).alias("b")), similar)).select("u", "v")
 
 
+def _pairs_in_crowds(mixed: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) in one random crowd of a mixed bucket that lie in different components and may be similar enough.
+
+    Every bucket deals its lines anew, so a line meets a few of the many that are
+    like it.  A bucket of one crowd is compared in full.
+    """
+    dealt = mixed.withColumn("crowd", F.pmod(F.xxhash64("row", "band"), F.col("crowds"))).join(maps, "row")
+    return _unlinked_pairs(dealt.alias("x"), dealt.alias("y"), ["band", "crowd"], percent)
+
+
+def _unlinked_pairs(x: DataFrame, y: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Pairs (u, v) of lines of ``x`` and ``y`` with equal keys that lie in different components and may be similar enough."""
+    return (
+        x.join(y, keys)
+        .filter("x.row > y.row and x.component != y.component")
+        .filter(_may_be_similar("x", "y", percent))
+        .select(F.col("x.row").alias("u"), F.col("y.row").alias("v"))
+        .distinct()
+    )
+
+
 def _pairs_in_buckets(members: DataFrame, texts: DataFrame, percent: int, maps: DataFrame | None = None) -> DataFrame:
     """Pairs (u, v) in mixed buckets that lie in different components and may be similar enough.
 
@@ -156,13 +178,7 @@ def _pairs_in_buckets(members: DataFrame, texts: DataFrame, percent: int, maps:
     dealt = members.join(maps, "row")
     x = dealt.withColumn("i", own).withColumn("j", every).alias("x")
     y = dealt.withColumn("j", own).withColumn("i", every).alias("y")
-    return (
-        x.join(y, ["band", "i", "j"])
-        .filter("x.row > y.row and x.component != y.component")
-        .filter(_may_be_similar("x", "y", percent))
-        .select(F.col("x.row").alias("u"), F.col("y.row").alias("v"))
-        .distinct()
-    )
+    return _unlinked_pairs(x, y, ["band", "i", "j"], percent)
 
 
 def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
@@ -198,10 +214,17 @@ def duplicate_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     texts = materialize(texts, "met_lines")
     maps = materialize(_bit_maps(texts), "bit_maps")
     pairs = materialize(_likely(_pairs_with_leaders(buckets.withColumn("component", F.col("row"))), maps, percent), "leader_pairs")
-    links = materialize(_confirmed(pairs, texts, percent), "leader_links")
-    # Whatever the leaders have left apart is compared in full.
-    more = materialize(_pairs_in_buckets(_mixed_buckets(buckets, connected_components(links)), texts, percent, maps), "bucket_pairs")
-    alike = connected_components(links.union(_confirmed(more, texts, percent)))
+    alike = connected_components(_confirmed(pairs, texts, percent))
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        """Components after the similar ones of these pairs are linked, too."""
+        return connected_components(alike.select(F.col("node").alias("u"), F.col("component").alias("v")).union(_confirmed(pairs, texts, percent)))
+
+    # Crowds join most of what the leaders have left apart; what is still apart then is compared in full.
+    mixed = _mixed_buckets(buckets, alike)
+    alike = joined(materialize(_pairs_in_crowds(mixed, maps, percent), "crowd_pairs"))
+    mixed = _mixed_buckets(mixed.filter("crowds > 1").select("band", "row"), alike)
+    alike = joined(materialize(_pairs_in_buckets(mixed, texts, percent, maps), "bucket_pairs"))
 
     # Different lines that have company, with the first place of any line of their component.
     heads = alike.select(F.col("component").alias("node"), "component").distinct()
