@@ -2,8 +2,10 @@
 
 Each piece goes where the sum of squares of the numbers of open bins per
 remaining gap becomes smallest, which keeps the gaps varied enough for later
-pieces to close them.  Pieces are dealt to packing groups of bounded size and
-placed there from the longest to the shortest.
+pieces to close them.  Pieces are placed from the longest to the shortest, first
+where they are cut: sequences that come out full stay as they are.  Only the
+others' pieces are dealt to packing groups of bounded size and placed anew, so few
+token ids have to move.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,13 +79,17 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """Rows doc_id, piece, start, length, ids and ids_crc32 of every document's ids.
+    """Rows doc_id, piece, start, length, ids and ids_crc32 of every document's ids, numbered by ``row``.
 
     Each document ends with ``end_id``; only one longer than ``length`` is cut.
+    Pieces that fill whole sequences with others of their batch have sequence_id
+    (below 0) and offset, the others nulls.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        # A task has fewer pieces than this leaves room for.
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], map(encode, batch["text"]), strict=True):
@@ -90,9 +97,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int)
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[start : start + 4 * length]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, part, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
-
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint"
+            pieces = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids", "ids_crc32"])
+            sizes = pieces["length"].to_numpy(np.int64)
+            bins, offsets = longest_first(sizes, length)
+            full = np.bincount(bins, sizes)[bins] == length
+            places = {"sequence_id": -1 - row - bins, "offset": offsets}
+            yield pieces.assign(
+                row=row + np.arange(len(pieces)), **{c: pd.Series(v, dtype="Int64").where(full) for c, v in places.items()}
+            )
+            row += len(pieces)
+
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint, row bigint, sequence_id bigint, offset bigint"
     return docs.select("doc_id", "text").mapInPandas(cut, schema)
 
 
@@ -122,6 +137,14 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
+def longest_first(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bin and offset of each piece, placed from the longest to the shortest."""
+    order = np.argsort(-lengths, kind="stable")
+    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    bins[order], offsets[order] = sum_of_squares(lengths[order], capacity)
+    return bins, offsets
+
+
 def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 1) -> DataFrame:
     """All documents as pieces of sequences of at most ``length`` tokens.
 
@@ -134,13 +157,14 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 1
     offset (place in the sequence; pieces leave no gap).
     """
     pieces = materialize(tokenized_pieces(docs, tokenizer, length, end_id), "pieces")
-    groups = pieces.count() // GROUP_PIECES + 1
+    left = pieces.filter("sequence_id is null").drop("sequence_id", "offset")
+    groups = left.count() // GROUP_PIECES + 1
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-        bins, offsets = sum_of_squares(rows["length"].to_numpy(), length)
-        return rows[["doc_id", "piece"]].assign(sequence_id=bins * groups + key[0], offset=offsets)
+        rows = rows.sort_values("row")
+        bins, offsets = longest_first(rows["length"].to_numpy(), length)
+        return rows[["row"]].assign(sequence_id=bins * groups + key[0], offset=offsets)
 
-    lengths = pieces.select("doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("g"))
-    places = lengths.groupBy("g").applyInPandas(place, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
-    return pieces.join(materialize(places, "places"), ["doc_id", "piece"])
+    lengths = left.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("g"))
+    places = materialize(lengths.groupBy("g").applyInPandas(place, "row bigint, sequence_id bigint, offset bigint"), "places")
+    return pieces.filter("sequence_id is not null").unionByName(left.join(places, "row")).drop("row")
